@@ -102,17 +102,17 @@ def date_bounds(df: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def calendar_grid(keys_df: DataFrame, bounds: DataFrame, date_col: str = "date") -> DataFrame:
-    """Every row of ``keys_df`` crossed with every day from ``lo`` to ``hi``.
+    """Every row of ``keys_df`` with every day from ``lo`` to ``hi``.
 
-    ``bounds`` is the single row of :func:`date_bounds`, so the cross join
-    pairs each key with one row and the explode makes the days.
+    ``bounds`` is the single row of :func:`date_bounds`; its two dates are
+    read once and each key row explodes its own run of days.
     """
-    return keys_df.crossJoin(F.broadcast(bounds)).select(
-        *keys_df.columns,
-        F.explode(
-            F.when(F.col("hi") >= F.col("lo"), F.sequence(F.col("lo"), F.col("hi")))
-            .otherwise(F.array().cast("array<date>"))
-        ).alias(date_col),
+    row = bounds.first()
+    lo, hi = (row["lo"], row["hi"]) if row is not None else (None, None)
+    if lo is None or hi is None or hi < lo:
+        return keys_df.select(*keys_df.columns, F.lit(None).cast("date").alias(date_col)).limit(0)
+    return keys_df.select(
+        *keys_df.columns, F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias(date_col)
     )
 
 

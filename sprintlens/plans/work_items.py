@@ -391,3 +391,10 @@ def export_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
     return per_day.join(per_version_day, "day", "inner").select(
         "day", "rows", (F.col("rows") - F.col("__distinct")).alias("repeats"), "superseded", "rejected"
     )
+
+
+def person_hours_daily_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily job over the current snapshot table: one latest export per item snapshot."""
+    current = latest_snapshots(load(spark, folder, "work_items")).select(*RAW_COLUMNS)
+    daily = daily_person_hours(typed(current), load(spark, folder, "sprints"))
+    return daily.select("bbid", "snapshot_id", "date", "exp_person_hours", "snapshot_num", "sprint_name")

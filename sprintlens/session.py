@@ -9,7 +9,9 @@ a fresh temporary folder, which is what tests use.
 from __future__ import annotations
 
 import hashlib
+import os
 import tempfile
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +51,46 @@ def source_output(spark: SparkSession, job: str, source: str) -> str:
     return output_path(spark, job, tag)
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    The package is zipped once per application into the shared folder and
+    added with ``addPyFile``; Python UDFs then import it by name, so their
+    per-worker caches live as long as the worker.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="sprintlens-pyfiles-")
+    archive = os.path.join(folder, "sprintlens.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a CPU-heavy input over all cores when it arrives in too few partitions.
+
+    A small file is read as one partition; text work on it would then run on
+    one core.  Inputs already split at least ``defaultParallelism`` ways are
+    left alone, so large inputs pay no extra shuffle.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the shared checkpoint folder.
 
