@@ -275,3 +275,50 @@ UNION ALL
 SELECT dataset, 'density', category_name, total_hours,
        CASE WHEN total_hours <> 0 THEN v / total_hours END FROM agg
 """
+
+# Kept, allocated sheet rows as common table expressions (``alloc``), and
+# their daily rows (``daily``), shared by the statements below.
+ALLOCATED_CTES_SQL = CAPACITY_KPI_REPORT_SQL.split("), items AS (")[0].replace(
+    "SELECT *, time_spent_value / sum",
+    "SELECT *, sum(time_spent_value) OVER (PARTITION BY dataset, sprint_id) AS sprint_effort,\n"
+    "         time_spent_value / sum",
+).replace(
+    "time_spent_value, start_date, end_date, category_name, business_value AS item_value",
+    "time_spent_value, start_date, end_date, category_id, category_name, business_value AS item_value, pk_id, title, tags",
+).replace(
+    "time_spent_value, start_date, end_date, category_name, complexity_value",
+    "time_spent_value, start_date, end_date, category_id, category_name, complexity_value, pk_id, title, NULL",
+) + """
+), items AS (
+  SELECT *, (epoch_us(end_date) - epoch_us(start_date)) // 86400000000 + 1 AS days
+  FROM alloc
+  WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND end_date >= start_date
+), daily AS (
+  SELECT *, item_hours / days AS daily_hours, CAST(start_date AS DATE) + CAST(k AS INTEGER) AS date
+  FROM items, range(0, days) AS r(k)
+  WHERE item_hours / days <> 0
+)
+"""
+
+ITEM_CAPACITY_HOURS_SQL = ALLOCATED_CTES_SQL + """
+SELECT dataset, pk_id, sprint_id, num_developers, time_spent_value,
+       sum(time_spent_value) OVER (PARTITION BY dataset, sprint_id), item_hours
+FROM alloc
+"""
+
+CAPACITY_DAILY_HOURS_SQL = ALLOCATED_CTES_SQL + """
+SELECT dataset, pk_id, sprint_id, num_developers, time_spent_value, category_id, category_name,
+       item_value, sprint_effort, item_hours, daily_hours, date
+FROM daily
+"""
+
+KPI_CLOSED_FORM_SQL = ALLOCATED_CTES_SQL + """
+, agg AS (
+  SELECT dataset, category_name, sum(item_hours) AS total_hours,
+         coalesce(sum(item_hours * item_value), 0) AS w, coalesce(sum(item_value * days), 0) AS v
+  FROM items WHERE item_hours <> 0 AND category_name IS NOT NULL GROUP BY ALL
+)
+SELECT dataset, 'average', category_name, total_hours, CASE WHEN total_hours <> 0 THEN w / total_hours END FROM agg
+UNION ALL
+SELECT dataset, 'density', category_name, total_hours, CASE WHEN total_hours <> 0 THEN v / total_hours END FROM agg
+"""

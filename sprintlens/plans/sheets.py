@@ -163,3 +163,73 @@ def tag_effort_hours(spark: SparkSession, folder: str) -> DataFrame:
     return agg.select(
         "tag", "features", "hours", F.when(F.col("hours") != 0, F.col("__w") / F.col("hours")).alias("avg_value")
     )
+
+
+# ---------------------------------------------------------------- SQL statements of the same jobs
+from sprintlens.plans.capacity import ALLOCATED_CTES_SQL, CAPACITY_KPI_REPORT_SQL  # noqa: E402
+
+TOP_CATEGORIES_BY_DENSITY_SQL = """
+WITH k AS (""" + CAPACITY_KPI_REPORT_SQL + """)
+SELECT dataset, rank::INT, category_name, kpi, total_hours FROM (
+  SELECT *, row_number() OVER (PARTITION BY dataset ORDER BY kpi DESC, category_name) AS rank
+  FROM k WHERE metric = 'density' AND kpi IS NOT NULL) WHERE rank <= 5
+"""
+
+CATEGORY_KPI_BY_MONTH_SQL = ALLOCATED_CTES_SQL + """
+, agg AS (
+  SELECT category_name, CAST(date_trunc('month', date) AS DATE) AS month, sum(daily_hours) AS t,
+         coalesce(sum(daily_hours * item_value), 0) AS w, coalesce(sum(item_value), 0) AS v
+  FROM daily WHERE dataset = 'feature' AND category_name IS NOT NULL GROUP BY ALL
+)
+SELECT category_name, month, t, CASE WHEN t <> 0 THEN w / t END, CASE WHEN t <> 0 THEN v / t END FROM agg
+"""
+
+SPRINT_DAILY_CAPACITY_SQL = ALLOCATED_CTES_SQL + """
+SELECT sprint_id, date,
+       coalesce(sum(daily_hours) FILTER (WHERE dataset = 'feature'), 0.0) AS f,
+       coalesce(sum(daily_hours) FILTER (WHERE dataset = 'task'), 0.0) AS t,
+       coalesce(sum(daily_hours) FILTER (WHERE dataset = 'feature'), 0.0)
+         + coalesce(sum(daily_hours) FILTER (WHERE dataset = 'task'), 0.0)
+FROM daily GROUP BY ALL
+"""
+
+SPRINT_EFFORT_TOTALS_SQL = ALLOCATED_CTES_SQL + """
+SELECT dataset, sprint_id, count(*), sum(time_spent_value), sum(item_hours),
+       min(num_developers), max(num_developers)
+FROM alloc GROUP BY ALL
+"""
+
+CATEGORY_NAME_VARIANTS_SQL = """
+WITH n AS (SELECT category_name AS c FROM app_features WHERE category_name IS NOT NULL
+           UNION ALL SELECT category_name FROM dev_tasks WHERE category_name IS NOT NULL)
+SELECT lower(trim(c, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS canonical,
+       list_sort(list_distinct(list(c))), count(*)
+FROM n GROUP BY ALL HAVING count(DISTINCT c) >= 2
+"""
+
+SPRINT_FEATURE_DIGEST_SQL = """
+SELECT sprint_id, count(*), coalesce(string_agg(title, ' | ' ORDER BY pk_id), '')
+FROM app_features WHERE sprint_id IS NOT NULL GROUP BY sprint_id
+"""
+
+FEATURE_TAGS_EXPLODED_SQL = """
+SELECT pk_id, (generate_subscripts(string_split(tags, '; '), 1))::INT, unnest(string_split(tags, '; '))
+FROM app_features WHERE tags IS NOT NULL
+"""
+
+FEATURE_TAG_COLUMNS_SQL = """
+SELECT pk_id, s[1], s[2], s[3], s[4], s[5], CASE WHEN tags IS NULL THEN 0 ELSE len(s) END::INT
+FROM (SELECT pk_id, tags, string_split(tags, '; ') AS s FROM app_features)
+"""
+
+TAG_EFFORT_HOURS_SQL = ALLOCATED_CTES_SQL + """
+, t AS (
+  SELECT item_hours, item_value,
+         list_distinct(list_filter(list_transform(string_split(tags, '; '),
+           lambda x: trim(x, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), lambda x: x <> '')) AS tl
+  FROM alloc WHERE dataset = 'feature' AND tags IS NOT NULL
+), e AS (SELECT unnest(tl) AS tag, item_hours, item_value FROM t)
+SELECT tag, count(*), sum(item_hours),
+       CASE WHEN sum(item_hours) <> 0 THEN coalesce(sum(item_hours * item_value), 0) / sum(item_hours) END
+FROM e GROUP BY tag
+"""

@@ -148,3 +148,62 @@ def sprint_capacity_vs_booked(spark: SparkSession, folder: str) -> DataFrame:
         "sprint_id", "solution_id", a.alias("allocated"), b.alias("booked"),
         F.when(a != 0, b / a).alias("ratio"),
     )
+
+
+# ---------------------------------------------------------------- SQL statements of the same jobs
+from sprintlens.plans.work_items import SPRINT_NUMBER_SQL, TYPED_VALID_CTES_SQL  # noqa: E402
+
+SPRINT_NUMBERS_SQL = """
+WITH names AS (SELECT sprint_name AS n FROM sprints UNION SELECT snapshot_name FROM work_items)
+SELECT n, """ + SPRINT_NUMBER_SQL.format(c="n") + """ FROM names WHERE n IS NOT NULL
+"""
+
+SPRINT_NAME_MISMATCHES_SQL = """
+WITH p AS (SELECT snapshot_id, snapshot_name, count(*) AS rows FROM work_items GROUP BY ALL)
+SELECT s.sprint_id, p.snapshot_name, s.sprint_name,
+       """ + SPRINT_NUMBER_SQL.format(c="p.snapshot_name") + """,
+       """ + SPRINT_NUMBER_SQL.format(c="s.sprint_name") + """, p.rows
+FROM p JOIN sprints s ON p.snapshot_id = s.sprint_id
+WHERE p.snapshot_name IS DISTINCT FROM s.sprint_name
+"""
+
+SPRINT_OVERLAPS_SQL = """
+SELECT a.solution_id, a.sprint_id, b.sprint_id,
+       (date_diff('day', greatest(a.start_date, b.start_date), least(a.end_date, b.end_date)) + 1)::INT
+FROM sprints a JOIN sprints b ON a.solution_id = b.solution_id AND a.sprint_id < b.sprint_id
+WHERE a.start_date <= b.end_date AND b.start_date <= a.end_date
+"""
+
+SPRINT_PERSON_HOURS_SQL = "WITH " + TYPED_VALID_CTES_SQL + """
+SELECT s.sprint_id, s.solution_id, s.sprint_name, s.start_date, sum(v.person_hours),
+       count(DISTINCT v.bbid), count(DISTINCT v.bbid) FILTER (WHERE v.snapshot_status = 'Done')
+FROM valid v JOIN sprints s ON v.snapshot_id = s.sprint_id
+GROUP BY s.sprint_id, s.solution_id, s.sprint_name, s.start_date
+"""
+
+ITEMS_OUTSIDE_SPRINT_SQL = "WITH " + TYPED_VALID_CTES_SQL + """
+SELECT v.bbid, v.snapshot_id, v.exported_at,
+       greatest(0, date_diff('day', v.snapshot_start, s.start_date))::INT,
+       greatest(0, date_diff('day', s.end_date, v.snapshot_end))::INT
+FROM valid v JOIN sprints s ON v.snapshot_id = s.sprint_id
+WHERE v.snapshot_start < s.start_date OR v.snapshot_end > s.end_date
+"""
+
+SPRINT_COVERAGE_SQL = """
+WITH e AS (
+  SELECT snapshot_id, count(*) AS export_rows,
+         coalesce(sum(person_hours) FILTER (WHERE person_hours IS NOT NULL AND NOT isnan(person_hours)), 0.0)
+           AS export_hours
+  FROM work_items GROUP BY snapshot_id
+)
+SELECT coalesce(s.sprint_id, e.snapshot_id), s.sprint_name, coalesce(e.export_rows, 0),
+       coalesce(e.export_hours, 0.0), s.sprint_id IS NOT NULL, e.snapshot_id IS NOT NULL
+FROM sprints s FULL OUTER JOIN e ON s.sprint_id = e.snapshot_id
+"""
+
+SPRINT_REVIEW_DAY_LOAD_SQL = "WITH " + TYPED_VALID_CTES_SQL + """
+SELECT s.sprint_id, s.solution_id, s.end_date, count(v.bbid), coalesce(sum(v.exp_person_hours), 0.0)
+FROM sprints s LEFT JOIN valid v ON v.solution_id = s.solution_id
+  AND v.snapshot_start <= s.end_date AND s.end_date <= v.snapshot_end
+GROUP BY s.sprint_id, s.solution_id, s.end_date
+"""

@@ -29,7 +29,7 @@ RAW_COLUMNS = [f.name for f in WORK_ITEMS.fields]
 SNAPSHOT_KEY = ["bbid", "snapshot_id"]
 LATE_AFTER_DAYS = 30
 
-DAILY_COLUMNS = RAW_COLUMNS + [
+DAILY_COLUMNS = ["bbid", "snapshot_id"] + [c for c in RAW_COLUMNS if c not in ("bbid", "snapshot_id")] + [
     "snapshot_num", "exp_person_hours", "date", "sprint_name", "sprint_start_date",
     "sprint_end_date", "sprint_num_weeks", "sprint_status",
 ]
@@ -147,10 +147,15 @@ def quarantine(typed_rows: DataFrame, sprints: DataFrame) -> DataFrame:
 def work_item_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Split the export into a clean table and a quarantine table with reasons."""
     checked = quarantine(typed(load(spark, folder, "work_items")), load(spark, folder, "sprints"))
-    out = output_path(spark, "work_item_quarantine")
-    checked.write.mode("overwrite").partitionBy("valid").parquet(out)
-    written = spark.read.parquet(out)
-    return written.select("bbid", "snapshot_id", "exported_at", "valid", "reason")
+    clean = output_path(spark, "work_item_quarantine", "clean")
+    rejected = output_path(spark, "work_item_quarantine", "quarantine")
+    checked.where(F.col("valid")).drop("reason", "valid").write.mode("overwrite").parquet(clean)
+    checked.where(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(rejected)
+    cols = ["bbid", "snapshot_id", "exported_at"]
+    return (
+        spark.read.parquet(clean).select(*cols, F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
+        .unionByName(spark.read.parquet(rejected).select(*cols, F.lit(False).alias("valid"), "reason"))
+    )
 
 
 def carryover_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,3 +403,171 @@ def person_hours_daily_current(spark: SparkSession, folder: str) -> DataFrame:
     current = latest_snapshots(load(spark, folder, "work_items")).select(*RAW_COLUMNS)
     daily = daily_person_hours(typed(current), load(spark, folder, "sprints"))
     return daily.select("bbid", "snapshot_id", "date", "exp_person_hours", "snapshot_num", "sprint_name")
+
+
+# ---------------------------------------------------------------- SQL statements of the same jobs
+# Each statement below asks DuckDB (or any SQL engine with these functions)
+# the same question over the raw tables; the tests compare the jobs with them.
+
+# Typed export rows and valid rows with their daily rate, as common table expressions.
+TYPED_VALID_CTES_SQL = """
+typed AS (
+  SELECT bbid, ref_category, ref_name, snapshot_id, snapshot_name, snapshot_status,
+         CASE WHEN regexp_full_match(snapshot_start, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(snapshot_start, '%Y-%m-%d')::DATE END AS snapshot_start,
+         CASE WHEN regexp_full_match(snapshot_end, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(snapshot_end, '%Y-%m-%d')::DATE END AS snapshot_end,
+         engagement_id, engagement_name, solution_id, solution_name,
+         CASE WHEN isnan(person_hours) THEN NULL ELSE person_hours END AS person_hours,
+         exported_at
+  FROM work_items
+), valid AS (
+  SELECT *, person_hours / (date_diff('day', snapshot_start, snapshot_end) + 1) AS exp_person_hours
+  FROM typed
+  WHERE person_hours IS NOT NULL AND person_hours > 0 AND snapshot_start IS NOT NULL
+    AND snapshot_end IS NOT NULL AND snapshot_end >= snapshot_start
+), daily AS (
+  SELECT v.*, CAST(d AS DATE) AS date
+  FROM valid v, generate_series(v.snapshot_start, v.snapshot_end, INTERVAL 1 DAY) AS g(d)
+)
+"""
+
+# The sprint number of a name column, as in the scalar expression.
+SPRINT_NUMBER_SQL = """CASE WHEN {c} IS NULL THEN NULL
+  WHEN strpos(lower({c}), 'sprint ') = 0 THEN 0.0
+  ELSE TRY_CAST(NULLIF(regexp_extract(lower({c}), 'sprint ([0-9]*\\.?[0-9]*)', 1), '') AS DOUBLE) END"""
+
+WORK_ITEM_TYPED_SQL = "WITH " + TYPED_VALID_CTES_SQL + " SELECT * FROM typed"
+
+PERSON_HOURS_DAILY_SQL = "WITH " + TYPED_VALID_CTES_SQL + """
+SELECT d.bbid, d.snapshot_id, d.ref_category, d.ref_name, d.snapshot_name, d.snapshot_status,
+       d.snapshot_start, d.snapshot_end, d.engagement_id, d.engagement_name, d.solution_id,
+       d.solution_name, d.person_hours, d.exported_at,
+       """ + SPRINT_NUMBER_SQL.format(c="d.snapshot_name") + """ AS snapshot_num,
+       d.exp_person_hours, d.date, s.sprint_name, s.start_date, s.end_date, s.num_weeks, s.status
+FROM daily d JOIN sprints s ON d.snapshot_id = s.sprint_id
+"""
+
+# Rejection reason of every typed export row, as a common table expression.
+QUARANTINE_CTE_SQL = """
+r AS (
+  SELECT t.bbid, t.snapshot_id, t.exported_at,
+         CASE WHEN t.person_hours IS NULL THEN 'missing_hours'
+              WHEN t.person_hours <= 0 THEN 'nonpositive_hours'
+              WHEN t.snapshot_start IS NULL THEN 'bad_start'
+              WHEN t.snapshot_end IS NULL THEN 'bad_end'
+              WHEN t.snapshot_end < t.snapshot_start THEN 'reversed'
+              WHEN t.snapshot_id NOT IN (SELECT sprint_id FROM sprints WHERE sprint_id IS NOT NULL)
+                THEN 'unknown_sprint' END AS reason
+  FROM typed t
+)
+"""
+
+WORK_ITEM_QUARANTINE_SQL = "WITH " + TYPED_VALID_CTES_SQL + ", " + QUARANTINE_CTE_SQL + """
+SELECT bbid, snapshot_id, exported_at, reason IS NULL AS valid, reason FROM r
+"""
+
+CARRYOVER_ITEMS_SQL = "WITH " + TYPED_VALID_CTES_SQL + """
+SELECT bbid, count(DISTINCT snapshot_id) AS snapshots, count(*) AS rows, sum(person_hours) AS hours,
+       min(snapshot_start) AS first_start, max(snapshot_end) AS last_end
+FROM valid GROUP BY bbid HAVING count(DISTINCT snapshot_id) > 1
+"""
+
+ENGAGEMENT_DATE_SPAN_SQL = "WITH " + TYPED_VALID_CTES_SQL + """
+SELECT engagement_id, min(snapshot_start), max(snapshot_end), sum(person_hours), count(DISTINCT bbid)
+FROM valid GROUP BY engagement_id
+"""
+
+ENGAGEMENT_MONTHLY_HOURS_SQL = "WITH " + TYPED_VALID_CTES_SQL + """
+SELECT engagement_id, CAST(date_trunc('month', date) AS DATE) AS month, sum(exp_person_hours),
+       count(DISTINCT bbid)
+FROM daily GROUP BY ALL
+"""
+
+CATEGORY_HOURS_SHARE_SQL = "WITH " + TYPED_VALID_CTES_SQL + """
+, per AS (SELECT solution_id, ref_category, sum(person_hours) AS hours FROM valid
+          WHERE ref_category IS NOT NULL GROUP BY ALL)
+SELECT solution_id, ref_category, hours,
+       hours / sum(hours) OVER (PARTITION BY solution_id) AS share FROM per
+"""
+
+CATEGORY_DAILY_LOAD_DENSE_SQL = "WITH " + TYPED_VALID_CTES_SQL + """
+, b AS (SELECT min(snapshot_start) AS lo, max(snapshot_end) AS hi FROM valid),
+cats AS (SELECT DISTINCT ref_category FROM valid WHERE ref_category IS NOT NULL),
+grid AS (SELECT c.ref_category, CAST(g.d AS DATE) AS date
+         FROM cats c, b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS g(d)),
+l AS (SELECT ref_category, date, sum(exp_person_hours) AS hours FROM daily GROUP BY ALL)
+SELECT g.ref_category, g.date, coalesce(l.hours, 0.0)
+FROM grid g LEFT JOIN l ON g.ref_category = l.ref_category AND g.date = l.date
+"""
+
+SOLUTION_DAILY_LOAD_SQL = "WITH " + TYPED_VALID_CTES_SQL + """
+SELECT solution_id, date, sum(exp_person_hours) AS hours, count(*) AS items
+FROM daily GROUP BY ALL HAVING sum(exp_person_hours) <> 0
+"""
+
+SOLUTION_HOURS_ROLLING_7D_SQL = "WITH " + TYPED_VALID_CTES_SQL + """
+, l AS (SELECT solution_id, date, sum(exp_person_hours) AS hours FROM daily GROUP BY ALL
+        HAVING sum(exp_person_hours) <> 0),
+span AS (SELECT solution_id, min(date) AS lo, max(date) AS hi FROM l GROUP BY ALL),
+grid AS (SELECT s.solution_id, CAST(g.d AS DATE) AS date
+         FROM span s, generate_series(s.lo, s.hi, INTERVAL 1 DAY) AS g(d))
+SELECT g.solution_id, g.date, coalesce(sum(l.hours), 0.0)
+FROM grid g LEFT JOIN l ON g.solution_id IS NOT DISTINCT FROM l.solution_id
+  AND l.date BETWEEN g.date - INTERVAL 6 DAY AND g.date
+GROUP BY g.solution_id, g.date
+"""
+
+PERSON_HOURS_REFERENCE_JOIN_SQL = "WITH " + TYPED_VALID_CTES_SQL + """
+SELECT v.bbid, v.snapshot_id, v.ref_category, v.ref_name, v.snapshot_name, v.snapshot_status,
+       v.snapshot_start, v.snapshot_end, v.engagement_id, v.engagement_name, v.solution_id,
+       v.solution_name, v.person_hours, v.exported_at,
+       """ + SPRINT_NUMBER_SQL.format(c="v.snapshot_name") + """ AS snapshot_num,
+       p.exp_person_hours, p.date, s.sprint_name, s.start_date, s.end_date, s.num_weeks, s.status
+FROM valid v JOIN daily p ON v.bbid = p.bbid JOIN sprints s ON v.snapshot_id = s.sprint_id
+"""
+
+LATE_EXPORTS_SQL = "WITH " + TYPED_VALID_CTES_SQL + """
+SELECT solution_id, count(*), coalesce(sum(person_hours), 0.0),
+       max(date_diff('day', snapshot_end, CAST(exported_at AS DATE)))::INT
+FROM typed
+WHERE snapshot_end IS NOT NULL AND date_diff('day', snapshot_end, CAST(exported_at AS DATE)) > 30
+GROUP BY solution_id
+"""
+
+SNAPSHOT_VERSION_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT ON (bbid, snapshot_id, exported_at) * FROM work_items)
+SELECT bbid, snapshot_id, exported_at,
+       row_number() OVER w::INT AS version, person_hours,
+       lag(person_hours) OVER w AS prev_hours,
+       CASE WHEN row_number() OVER w = 1 THEN false
+            ELSE snapshot_status IS DISTINCT FROM lag(snapshot_status) OVER w END AS status_changed
+FROM v WINDOW w AS (PARTITION BY bbid, snapshot_id ORDER BY exported_at)
+"""
+
+SNAPSHOT_LATEST_UPSERT_SQL = """
+SELECT DISTINCT ON (bbid, snapshot_id) * EXCLUDE (rn),
+       count(DISTINCT exported_at) OVER (PARTITION BY bbid, snapshot_id) AS versions
+FROM (SELECT *, 0 AS rn FROM work_items)
+ORDER BY bbid, snapshot_id, exported_at DESC
+"""
+
+EXPORT_QUALITY_DAILY_SQL = "WITH " + TYPED_VALID_CTES_SQL + ", " + QUARANTINE_CTE_SQL + """
+, per_day AS (SELECT CAST(exported_at AS DATE) AS day, count(*) AS rows,
+                     count(*) FILTER (WHERE reason IS NOT NULL) AS rejected FROM r GROUP BY ALL),
+vers AS (SELECT DISTINCT bbid, snapshot_id, exported_at FROM work_items),
+latest AS (SELECT bbid, snapshot_id, max(exported_at) AS m FROM vers GROUP BY ALL),
+per_v AS (SELECT CAST(v.exported_at AS DATE) AS day, count(*) AS n,
+                 count(*) FILTER (WHERE v.exported_at < l.m) AS superseded
+          FROM vers v JOIN latest l USING (bbid, snapshot_id) GROUP BY ALL)
+SELECT p.day, p.rows, p.rows - v.n, v.superseded, p.rejected FROM per_day p JOIN per_v v USING (day)
+"""
+
+PERSON_HOURS_DAILY_CURRENT_SQL = """
+WITH cur AS (
+  SELECT DISTINCT ON (bbid, snapshot_id) * FROM work_items ORDER BY bbid, snapshot_id, exported_at DESC
+), """ + TYPED_VALID_CTES_SQL.replace("FROM work_items", "FROM cur") + """
+SELECT d.bbid, d.snapshot_id, d.date, d.exp_person_hours,
+       """ + SPRINT_NUMBER_SQL.format(c="d.snapshot_name") + """, s.sprint_name
+FROM daily d JOIN sprints s ON d.snapshot_id = s.sprint_id
+"""
