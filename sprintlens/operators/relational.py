@@ -117,6 +117,22 @@ def join_full_outer(
     )
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where a null key matches a null key; keys appear once.
+
+    For an outer join the key columns are merged from both sides.
+    """
+    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"__r_{k}"]) for k in keys]
+    joined = left.join(r, cond, how)
+    merged = [
+        (F.coalesce(left[k], F.col(f"__r_{k}")) if how in ("full", "full_outer", "outer", "right", "right_outer") else left[k]).alias(k)
+        for k in keys
+    ]
+    rest = [c for c in joined.columns if c not in keys and not c.startswith("__r_")]
+    return joined.select(*merged, *rest)
+
+
 def split_explode(
     df: DataFrame, column: str, sep: str, position: str = "position", value: str = "value"
 ) -> DataFrame:

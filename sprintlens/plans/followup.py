@@ -280,3 +280,159 @@ def followup_cloud_weights(spark: SparkSession, folder: str, max_words: int = CL
     return top.select(
         "label", "word", "count", (F.col("count") / F.max("count").over(best)).alias("weight")
     )
+
+
+# ---------------------------------------------------------------- SQL statements of the same jobs
+
+# Documents composed from the survey rows, as a common table expression.
+DOCUMENTS_CTE_SQL = """
+docs AS (
+  SELECT bbid, followup AS label,
+         'featureexplanation: ' || coalesce(feature_explanation, '') || chr(10)
+         || 'businesspurpose: ' || coalesce(business_purpose, '') || chr(10)
+         || 'altsolutions: ' || coalesce(alt_solutions, '') AS text
+  FROM followup_notes
+  WHERE NOT (coalesce(feature_explanation, '') = '' AND coalesce(business_purpose, '') = ''
+             AND coalesce(alt_solutions, '') = '')
+)
+"""
+
+FOLLOWUP_TEXT_LOAD_SQL = "WITH " + DOCUMENTS_CTE_SQL + " SELECT bbid, label, text FROM docs"
+
+FOLLOWUP_CLASS_COUNTS_SQL = "WITH " + DOCUMENTS_CTE_SQL + """
+SELECT count(*) FILTER (WHERE label = 1), count(*) FILTER (WHERE label = 0), count(*) FROM docs
+"""
+
+FOLLOWUP_DUPLICATE_TEXTS_SQL = "WITH " + DOCUMENTS_CTE_SQL + """
+SELECT text, count(*), count(DISTINCT bbid),
+       coalesce(list_sort(list_distinct(list(label) FILTER (WHERE label IS NOT NULL))), []) AS labels,
+       list_contains(list(label), 0) AND list_contains(list(label), 1)
+FROM docs GROUP BY text HAVING count(*) >= 2
+"""
+
+FOLLOWUP_PREVIEW_SQL = "WITH " + DOCUMENTS_CTE_SQL + """
+SELECT * FROM (
+  SELECT (row_number() OVER (ORDER BY bbid, text, label NULLS FIRST))::INT AS position, bbid, label, text
+  FROM docs) WHERE position BETWEEN 11 AND 20
+"""
+
+FOLLOWUP_RATE_BY_CATEGORY_SQL = "WITH " + DOCUMENTS_CTE_SQL + """
+, cats AS (SELECT DISTINCT bbid, ref_category FROM work_items WHERE ref_category IS NOT NULL)
+SELECT c.ref_category, count(*), count(*) FILTER (WHERE d.label = 1),
+       count(*) FILTER (WHERE d.label = 1) / count(*)
+FROM docs d JOIN cats c ON d.bbid = c.bbid WHERE d.label IN (0, 1) GROUP BY c.ref_category
+"""
+
+FOLLOWUP_CLOUD_WEIGHTS_SQL = "WITH " + DOCUMENTS_CTE_SQL + """
+, w AS (
+  SELECT label, unnest(list_filter(
+           list_transform(regexp_extract_all(lower(text), '[a-z'']+'),
+             lambda x: regexp_replace(regexp_replace(x, '''s$', ''), '^''+|''+$', '', 'g')),
+           lambda x: length(x) >= 2)) AS word
+  FROM docs WHERE label IN (0, 1)
+), c AS (
+  SELECT label, word, count(*) AS n FROM w WHERE word NOT IN (SELECT term FROM stop_terms) GROUP BY ALL
+), m AS (
+  SELECT c.label,
+         CASE WHEN c.word LIKE '%s' AND c.word NOT LIKE '%ss' AND EXISTS (
+                SELECT 1 FROM c c2 WHERE c2.label = c.label AND c2.word = left(c.word, length(c.word) - 1))
+              THEN left(c.word, length(c.word) - 1) ELSE c.word END AS word,
+         c.n
+  FROM c
+), t AS (SELECT label, word, sum(n)::BIGINT AS count FROM m GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY label ORDER BY count DESC, word) AS rk FROM t)
+SELECT label, word, count, count / max(count) OVER (PARTITION BY label) FROM r WHERE rk <= 200
+"""
+
+# Prepared documents as common table expressions, for engines given a
+# ``porter2(word)`` function that stems one word; ``prep`` holds every
+# document and ``lab`` the labelled ones.
+PREPARED_CTES_SQL = "WITH " + DOCUMENTS_CTE_SQL + r"""
+, stops AS (SELECT list(term) AS s FROM stop_terms),
+norm AS (
+  SELECT bbid, label, text,
+         regexp_replace(regexp_replace(regexp_replace(regexp_replace(
+           replace(replace(lower(text), '&', ' and '), '£', '$ '),
+           '[ ]{2,}', ' ', 'g'), '[.]{2,}', ' ', 'g'), '[^\x00-\x7F]', '', 'g'),
+           '[^a-zA-Z0-9_\t\n\x0B\f\r\x1C\x1D\x1E\x1F '' $]', '', 'g') AS n
+  FROM docs
+), words AS (
+  SELECT bbid, label, text,
+         list_filter(regexp_split_to_array(n, '[\t\n\x0B\f\r\x1C\x1D\x1E\x1F ]+'), lambda x: x <> '') AS w
+  FROM norm
+), prep AS (
+  SELECT bbid, label, text,
+         list_transform(list_filter(w, lambda x: NOT list_contains(stops.s, x)), lambda x: porter2(x)) AS tokens
+  FROM words, stops
+), lab AS (SELECT * FROM prep WHERE label IN (0, 1))
+"""
+
+FOLLOWUP_TEXT_PREPARE_SQL = PREPARED_CTES_SQL + """
+SELECT bbid, label, array_to_string(tokens, ' '), tokens FROM prep
+"""
+
+TOP_TERMS_SQL = PREPARED_CTES_SQL + """
+, c AS (SELECT unnest(tokens) AS term FROM prep)
+SELECT * FROM (SELECT (row_number() OVER (ORDER BY count(*) DESC, term))::INT AS rank, term, count(*) AS count
+               FROM c GROUP BY term) WHERE rank <= 20
+"""
+
+VOCABULARY_CTE_SQL = """
+, occ AS (SELECT unnest(tokens) AS term FROM lab),
+cnt AS (SELECT term, count(*) AS total_count FROM occ GROUP BY term),
+top AS (SELECT * FROM cnt ORDER BY total_count DESC, term LIMIT 30),
+vocab AS (
+  SELECT term, (row_number() OVER (ORDER BY term) - 1)::INT AS term_index, total_count,
+         (SELECT count(*) FROM lab WHERE list_contains(lab.tokens, top.term)) AS documents
+  FROM top
+)
+"""
+
+FOLLOWUP_VOCABULARY_SQL = PREPARED_CTES_SQL + VOCABULARY_CTE_SQL + " SELECT * FROM vocab"
+
+FOLLOWUP_COUNT_VECTORS_SQL = PREPARED_CTES_SQL + VOCABULARY_CTE_SQL + """
+SELECT l.bbid, l.label, v.term, v.term_index, len(list_filter(l.tokens, lambda x: x = v.term)) AS c
+FROM lab l, vocab v WHERE list_contains(l.tokens, v.term)
+"""
+
+FOLLOWUP_TFIDF_VECTORS_SQL = PREPARED_CTES_SQL + VOCABULARY_CTE_SQL + """
+, raw AS (
+  SELECT l.rowid_ AS r, l.bbid, l.label, v.term,
+         len(list_filter(l.tokens, lambda x: x = v.term))
+           * (ln((1 + (SELECT count(*) FROM lab)) / (1 + v.documents)) + 1) AS w
+  FROM (SELECT *, row_number() OVER () AS rowid_ FROM lab) l, vocab v WHERE list_contains(l.tokens, v.term)
+)
+SELECT bbid, label, term, w / sqrt(sum(w * w) OVER (PARTITION BY r)) FROM raw
+"""
+
+FOLLOWUP_BIGRAM_VOCABULARY_SQL = PREPARED_CTES_SQL + """
+, t AS (
+  SELECT unnest(tokens) AS term FROM lab
+  UNION ALL
+  SELECT unnest(list_transform(range(1, len(tokens)), lambda i: tokens[i] || ' ' || tokens[i + 1])) FROM lab
+), top AS (SELECT term, count(*) AS total_count FROM t GROUP BY term ORDER BY total_count DESC, term LIMIT 30)
+SELECT term, (row_number() OVER (ORDER BY term) - 1)::INT, contains(term, ' '), total_count FROM top
+"""
+
+STEM_DOCUMENT_FREQUENCY_SQL = PREPARED_CTES_SQL + """
+, o AS (SELECT unnest(tokens) AS stem FROM prep),
+d AS (SELECT unnest(list_distinct(tokens)) AS stem FROM prep),
+oc AS (SELECT stem, count(*) AS occurrences FROM o GROUP BY stem),
+dc AS (SELECT stem, count(*) AS documents FROM d GROUP BY stem)
+SELECT stem, documents, occurrences, (SELECT count(*) FROM prep) FROM oc JOIN dc USING (stem)
+"""
+
+CORPUS_STEM_MAP_SQL = PREPARED_CTES_SQL + """
+, u AS (SELECT list_filter(w, lambda x: NOT list_contains(stops.s, x)) AS t FROM words, stops),
+o AS (SELECT unnest(t) AS token FROM u),
+d AS (SELECT unnest(list_distinct(t)) AS token FROM u),
+oc AS (SELECT token, count(*) AS occurrences FROM o GROUP BY token),
+dc AS (SELECT token, count(*) AS documents FROM d GROUP BY token)
+SELECT token, porter2(token), occurrences, documents FROM oc JOIN dc USING (token)
+"""
+
+FOLLOWUP_TEXT_PROFILE_SQL = PREPARED_CTES_SQL + """
+SELECT label, count(*), avg(length(text)), avg(len(tokens)), max(len(tokens)),
+       count(*) FILTER (WHERE len(tokens) = 0)
+FROM prep GROUP BY label
+"""

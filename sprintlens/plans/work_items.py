@@ -20,7 +20,7 @@ from sprintlens.functions.scalars import daily_rate, iso_date, nan_to_null, span
 from sprintlens.operators.intervals import (
     calendar_grid, date_bounds, explode_days, interval_load,
 )
-from sprintlens.operators.relational import group_share
+from sprintlens.operators.relational import join_null_safe
 from sprintlens.session import output_path
 from sprintlens.sources.csv import csv_sink
 from sprintlens.sources.tables import WORK_ITEMS, load
@@ -267,7 +267,7 @@ def rolling_sum(load_: DataFrame, keys: list[str], date_col: str, value: str, da
     sums = spread.groupBy(*keys, date_col).agg(F.sum(value).alias(name))
     span = load_.groupBy(*keys).agg(F.min(date_col).alias("__lo"), F.max(date_col).alias("__hi"))
     grid = span.select(*keys, F.explode(F.sequence("__lo", "__hi")).alias(date_col))
-    return grid.join(sums, [*keys, date_col], "left").select(
+    return join_null_safe(grid, sums, [*keys, date_col], "left").select(
         *keys, date_col, F.coalesce(F.col(name), F.lit(0.0)).alias(name)
     )
 

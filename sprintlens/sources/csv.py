@@ -1,7 +1,8 @@
 """Headed CSV folders, read and written with the same quoting rules.
 
 Quotes inside values are doubled, as spreadsheets expect, and values are
-neither trimmed nor re-cased.  Spark writes a folder of part files, one per
+neither trimmed nor re-cased.  A null is written as nothing and an empty
+string as ``""``, so the two stay apart when read back.  Spark writes a folder of part files, one per
 partition, so the write runs on every executor at once.
 """
 
@@ -19,7 +20,6 @@ _OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
 }
 
 
@@ -42,7 +42,10 @@ def csv_scan(
     Columns are chosen by name, so their order in the file does not matter;
     a missing column is an error.
     """
-    raw = spark.read.options(**_OPTIONS).option("enforceSchema", "false").csv(path)
+    # An unquoted empty field is null and a quoted one (``""``) the empty
+    # string; the reader tells them apart only when its null marker is a
+    # value that never occurs in text, the NUL character.
+    raw = spark.read.options(**_OPTIONS).options(nullValue="\u0000", enforceSchema="false").csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path} lacks columns {missing}")
