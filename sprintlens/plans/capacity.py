@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from sprintlens.operators.intervals import spread_daily
 from sprintlens.operators.relational import drop_any_null, group_total
-from sprintlens.session import output_path
+from sprintlens.session import output_path, spread_for_cpu
 from sprintlens.sources.csv import csv_scan, csv_sink
 from sprintlens.sources.tables import load
 from sprintlens.functions.scalars import span_days
@@ -112,7 +112,7 @@ def daily_rows(allocated: DataFrame) -> DataFrame:
     intervals give no rows.
     """
     return spread_daily(
-        allocated, "start_date", "end_date", "total_time_spent_hrs",
+        spread_for_cpu(allocated), "start_date", "end_date", "total_time_spent_hrs",
         "daily_time_spent_hrs", "date", timestamps=True, drop_zero=True,
     ).select(*DAILY_COLUMNS)
 

@@ -18,7 +18,7 @@ from sprintlens.operators.text import (
     smoothed_idf, stem_column, stem_tokens, stop_term_list, term_statistics, tfidf_array, top_k,
     unigrams_and_bigrams,
 )
-from sprintlens.session import output_path, spread_for_cpu
+from sprintlens.session import cut_lineage, output_path, spread_for_cpu
 from sprintlens.sources.tables import load
 
 FIELDS = [
@@ -120,9 +120,17 @@ def followup_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return fit_vocabulary(labelled(prepared(spark, folder)), "tokens", VOCABULARY_SIZE)
 
 
+def labelled_prepared(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled documents with tokens, stemmed once and kept in the checkpoint folder.
+
+    The vocabulary, the corpus size and the vectors each read them again.
+    """
+    return cut_lineage(labelled(prepared(spark, folder)).select("bbid", "label", "tokens"))
+
+
 def followup_count_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Per labelled document, the count of each vocabulary term it contains."""
-    docs = labelled(prepared(spark, folder))
+    docs = labelled_prepared(spark, folder)
     vocab = collect_vocabulary(fit_vocabulary(docs, "tokens", VOCABULARY_SIZE), VOCABULARY_SIZE)
     terms = [t for t, _, _ in vocab]
     counted = with_counts(docs, "tokens", terms, "__counts")
@@ -133,7 +141,7 @@ def followup_count_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def followup_tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """L2-normalised smoothed TF-IDF of the vocabulary terms per labelled document."""
-    docs = labelled(prepared(spark, folder))
+    docs = labelled_prepared(spark, folder)
     vocab = collect_vocabulary(fit_vocabulary(docs, "tokens", VOCABULARY_SIZE), VOCABULARY_SIZE)
     terms = [t for t, _, _ in vocab]
     idf = smoothed_idf(docs.count(), [d for _, _, d in vocab])

@@ -21,7 +21,7 @@ from sprintlens.operators.intervals import (
     calendar_grid, date_bounds, explode_days, interval_load,
 )
 from sprintlens.operators.relational import join_null_safe
-from sprintlens.session import output_path
+from sprintlens.session import output_path, spread_for_cpu
 from sprintlens.sources.csv import csv_sink
 from sprintlens.sources.tables import WORK_ITEMS, load
 
@@ -98,7 +98,7 @@ def daily_person_hours(typed_rows: DataFrame, sprints: DataFrame) -> DataFrame:
     The sprint join runs before the expansion, so it shuffles rows, not days.
     """
     rows = with_rate(valid(typed_rows)).withColumn("snapshot_num", sprint_number("snapshot_name"))
-    joined = attach_sprints(rows, sprints)
+    joined = spread_for_cpu(attach_sprints(rows, sprints))
     return explode_days(joined, "snapshot_start", "snapshot_end", "date").select(*DAILY_COLUMNS)
 
 
@@ -294,7 +294,7 @@ def person_hours_reference_join(spark: SparkSession, folder: str) -> DataFrame:
     ).select("__bbid", "__rate", "date")
     base = rows.drop("exp_person_hours").withColumn("snapshot_num", sprint_number("snapshot_name"))
     base = attach_sprints(base, load(spark, folder, "sprints"))
-    joined = base.join(pairs, base["bbid"] == pairs["__bbid"], "inner")
+    joined = base.join(spread_for_cpu(pairs), base["bbid"] == pairs["__bbid"], "inner")
     return joined.withColumn("exp_person_hours", F.col("__rate")).select(*DAILY_COLUMNS)
 
 
