@@ -60,14 +60,16 @@ def stem_tokens(df: DataFrame, tokens: Column) -> Column:
     of the words it has seen, which a corpus repeats heavily.
     """
     ship_package(df.sparkSession)
-    udf = F.pandas_udf(_stem_batch, T.ArrayType(T.StringType()))
+    # Declared nondeterministic so that the optimizer never copies the UDF
+    # into an inferred filter below a repartition, which would stem twice.
+    udf = F.pandas_udf(_stem_batch, T.ArrayType(T.StringType())).asNondeterministic()
     return udf(tokens)
 
 
 def stem_column(df: DataFrame, word: Column) -> Column:
     """Porter2 stem of a single-word string column."""
     ship_package(df.sparkSession)
-    udf = F.pandas_udf(_stem_words, T.StringType())
+    udf = F.pandas_udf(_stem_words, T.StringType()).asNondeterministic()
     return udf(word)
 
 

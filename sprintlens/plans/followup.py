@@ -236,15 +236,23 @@ def followup_rule_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("bbid", "label", "text_processed", rule_tokens("text_processed").alias("tokens"))
 
 
-def distinct_stems_approx(spark: SparkSession, folder: str, rsd: float = 0.005) -> DataFrame:
-    """Documents and approximate distinct stems per label."""
+def distinct_stems_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and distinct stems per label, in one pass over the corpus.
+
+    Distinct stems are bounded by the vocabulary, not by the number of
+    documents, so the count is exact: rows are first reduced map-side to
+    distinct (label, stem) pairs, which is cheaper than a distinct-count
+    sketch precise enough for a 2% bound.  Each document explodes its tokens
+    with their positions (an empty one gives a single row without a stem),
+    and its first row counts the document.
+    """
     docs = labelled(prepared(spark, folder))
-    counts = docs.groupBy("label").agg(F.count(F.lit(1)).alias("documents"))
-    stems = docs.select("label", F.explode("tokens").alias("stem")).groupBy("label").agg(
-        F.approx_count_distinct("stem", rsd).alias("stems_approx")
-    )
-    return counts.join(stems, "label", "left").select(
-        "label", "documents", F.coalesce("stems_approx", F.lit(0)).cast("long").alias("stems_approx")
+    exploded = docs.select("label", F.posexplode_outer("tokens").alias("__pos", "stem"))
+    first = F.col("__pos").isNull() | (F.col("__pos") == 0)
+    pairs = exploded.groupBy("label", "stem").agg(F.count_if(first).alias("__docs"))
+    return pairs.groupBy("label").agg(
+        F.sum("__docs").cast("long").alias("documents"),
+        F.count("stem").alias("stems_approx"),
     )
 
 

@@ -282,20 +282,20 @@ def person_hours_reference_join(spark: SparkSession, folder: str) -> DataFrame:
 
     Every valid row meets the daily pairs of every valid row of the same item.
     This reproduces the historical output for comparison; the daily job
-    above expands each row in place instead.
+    above expands each row in place instead.  Rows are joined to the other
+    rows' intervals first and the days are expanded after the join, so the
+    shuffle carries one row per interval, not one per day.
     """
     rows = with_rate(valid(typed(load(spark, folder, "work_items"))))
-    pairs = explode_days(
-        rows.where(F.col("exp_person_hours") != 0).select(
-            F.col("bbid").alias("__bbid"), F.col("exp_person_hours").alias("__rate"),
-            "snapshot_start", "snapshot_end",
-        ),
-        "snapshot_start", "snapshot_end", "date",
-    ).select("__bbid", "__rate", "date")
+    intervals = rows.where(F.col("exp_person_hours") != 0).select(
+        F.col("bbid").alias("__bbid"), F.col("exp_person_hours").alias("__rate"),
+        F.col("snapshot_start").alias("__s"), F.col("snapshot_end").alias("__e"),
+    )
     base = rows.drop("exp_person_hours").withColumn("snapshot_num", sprint_number("snapshot_name"))
     base = attach_sprints(base, load(spark, folder, "sprints"))
-    joined = base.join(spread_for_cpu(pairs), base["bbid"] == pairs["__bbid"], "inner")
-    return joined.withColumn("exp_person_hours", F.col("__rate")).select(*DAILY_COLUMNS)
+    joined = spread_for_cpu(base.join(intervals, base["bbid"] == intervals["__bbid"], "inner"))
+    days = explode_days(joined, "__s", "__e", "date")
+    return days.withColumn("exp_person_hours", F.col("__rate")).select(*DAILY_COLUMNS)
 
 
 def person_hours_quantiles_approx(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sprintlens.session import ship_package
+
 NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -176,6 +178,7 @@ def read_workbooks(
     A workbook without the sheet contributes no rows; a sheet that lacks a
     schema column is an error.
     """
+    ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     files = files.repartition(max(1, spark.sparkContext.defaultParallelism), "path")
     out_schema = T.StructType(schema.fields + [T.StructField(SOURCE_COLUMN, T.StringType())])
