@@ -1,19 +1,30 @@
 """The current item-snapshot table: one row per (bbid, snapshot_id), the latest export.
 
-The table is kept as numbered versions in one folder.  Merging a batch of
-export rows reads the newest committed version below the new number,
-combines it with the batch per key and writes the next version, which Spark
-marks complete with ``_SUCCESS``.  The merge is order independent and
-idempotent: each key keeps the row with the greatest ``exported_at`` (rows
-equal on the key and ``exported_at`` are identical) and the set of export
-times seen, so re-applying a batch, or applying batches in any order or
-split, gives the same table.  Re-running the merge for a version number
-recomputes that version from the same predecessor, which is what a
-restarted stream does with a batch it had not finished.
+The table is split into hash buckets of the key and kept as numbered
+versions.  A version is a small manifest naming, for every bucket, the
+folder that holds that bucket's rows.  Merging a batch of export rows:
+
+1. collapses the batch per key and finds the buckets it touches;
+2. reads only those buckets from the newest committed version below the
+   new number, combines them with the batch per key, and writes them under
+   the new version's folder;
+3. writes the new manifest (the previous one with the touched buckets
+   re-pointed), which commits the version.
+
+Untouched buckets are shared between versions, so a batch costs its own
+size plus the buckets it touches, not the whole table.  The merge is order
+independent and idempotent: each key keeps the row with the greatest
+``exported_at`` (rows equal on the key and ``exported_at`` are identical)
+and the set of export times seen, so re-applying a batch, or applying
+batches in any order or split, gives the same table.  Re-running the merge
+for a version number recomputes that version from the same predecessor,
+which is what a restarted stream does with a batch it had not finished.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +33,17 @@ from sprintlens.session import source_output
 from sprintlens.sources.tables import load
 
 SEEN = "__seen"
+BUCKET = "__bucket"
+DEFAULT_BUCKETS = 64
 OUTPUT_COLUMNS = RAW_COLUMNS + ["versions"]
 
 
+def _jvm(spark: SparkSession):
+    return spark.sparkContext._jvm
+
+
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = _jvm(spark).org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
@@ -35,21 +51,53 @@ def _version_name(version: int) -> str:
     return f"v{version:012d}"
 
 
+def _manifest_path(table: str, version: int) -> str:
+    return f"{table}/manifests/{_version_name(version)}.json"
+
+
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Version numbers of the table whose write completed, ascending."""
-    fs, root = _fs(spark, table)
+    """Version numbers whose manifest was written, ascending."""
+    fs, root = _fs(spark, f"{table}/manifests")
     if not fs.exists(root):
         return []
-    jvm = spark.sparkContext._jvm
     out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[1:]))
+        if name.startswith("v") and name.endswith(".json") and name[1:-5].isdigit():
+            out.append(int(name[1:-5]))
     return sorted(out)
 
 
+def _read_manifest(spark: SparkSession, table: str, version: int) -> dict:
+    fs, p = _fs(spark, _manifest_path(table, version))
+    stream = fs.open(p)
+    try:
+        text = _jvm(spark).org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return json.loads(text)
+
+
+def _write_manifest(spark: SparkSession, table: str, version: int, manifest: dict) -> None:
+    """Write the manifest under a temporary name, then rename it into place."""
+    final = _manifest_path(table, version)
+    fs, target = _fs(spark, final)
+    tmp = _jvm(spark).org.apache.hadoop.fs.Path(final + ".tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(target):
+        fs.delete(target, False)
+    if not fs.rename(tmp, target):
+        raise IOError(f"could not commit {final}")
+
+
+def _bucket_of(buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in SNAPSHOT_KEY]), F.lit(buckets)).cast("int")
+
+
 def _state_of(rows: DataFrame) -> DataFrame:
     """Per key: the latest row and the distinct export times seen."""
     others = [c for c in RAW_COLUMNS if c not in SNAPSHOT_KEY]
@@ -67,30 +115,77 @@ def _combine(states: DataFrame) -> DataFrame:
     ).select(*SNAPSHOT_KEY, "__row.*", SEEN).select(*RAW_COLUMNS, SEEN)
 
 
-def read_state(spark: SparkSession, table: str, below: int | None = None) -> DataFrame | None:
-    """The newest committed version (below ``below`` when given), or None."""
+def _latest_below(spark: SparkSession, table: str, below: int | None) -> int | None:
     versions = [v for v in committed_versions(spark, table) if below is None or v < below]
-    if not versions:
+    return versions[-1] if versions else None
+
+
+def _read_buckets(spark: SparkSession, table: str, manifest: dict, buckets: list[int] | None = None) -> DataFrame | None:
+    """Rows of the named buckets (all when ``buckets`` is None) of a manifest."""
+    chosen = manifest["buckets"] if buckets is None else {
+        str(b): manifest["buckets"][str(b)] for b in buckets if str(b) in manifest["buckets"]
+    }
+    by_version: dict[str, list[str]] = {}
+    for b, folder in chosen.items():
+        by_version.setdefault(folder, []).append(f"{table}/{folder}/{BUCKET}={b}")
+    frames = [
+        spark.read.option("basePath", f"{table}/{folder}").parquet(*paths)
+        for folder, paths in sorted(by_version.items())
+    ]
+    if not frames:
         return None
-    return spark.read.parquet(f"{table}/{_version_name(versions[-1])}")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.select(*RAW_COLUMNS, SEEN)
 
 
-def merge_batch(batch: DataFrame, table: str, version: int) -> str:
-    """Merge export rows ``batch`` into the table as ``version``; returns its path."""
+def read_state(spark: SparkSession, table: str, below: int | None = None) -> DataFrame | None:
+    """Every row of the newest committed version (below ``below`` when given), or None."""
+    version = _latest_below(spark, table, below)
+    if version is None:
+        return None
+    return _read_buckets(spark, table, _read_manifest(spark, table, version))
+
+
+def merge_batch(batch: DataFrame, table: str, version: int, buckets: int = DEFAULT_BUCKETS) -> str:
+    """Merge export rows ``batch`` into the table as ``version``; returns its manifest path.
+
+    Only the buckets the batch touches are read and rewritten.  The bucket
+    count is fixed when the table is created and read from its manifests.
+    """
     spark = batch.sparkSession
-    incoming = _state_of(batch.select(*RAW_COLUMNS))
-    previous = read_state(spark, table, below=version)
-    merged = incoming if previous is None else _combine(previous.unionByName(incoming))
-    path = f"{table}/{_version_name(version)}"
-    merged.write.mode("overwrite").parquet(path)
-    return path
+    prev_version = _latest_below(spark, table, version)
+    prev = _read_manifest(spark, table, prev_version) if prev_version is not None else {"buckets": {}, "bucket_count": buckets}
+    count = int(prev.get("bucket_count", buckets))
+    incoming = _state_of(batch.select(*RAW_COLUMNS)).withColumn(BUCKET, _bucket_of(count))
+    # At most ``count`` small numbers reach the driver.
+    touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
+    old = _read_buckets(spark, table, prev, touched)
+    merged = incoming.drop(BUCKET) if old is None else _combine(old.unionByName(incoming.drop(BUCKET)))
+    folder = f"data/{_version_name(version)}"
+    if touched:
+        # Rebalance on the bucket: adaptive execution groups each bucket's rows
+        # into few files and splits a bucket that outgrows one task.
+        merged.withColumn(BUCKET, _bucket_of(count)).hint("rebalance", BUCKET).write.mode(
+            "overwrite"
+        ).partitionBy(BUCKET).parquet(f"{table}/{folder}")
+    manifest = {
+        "version": version,
+        "bucket_count": count,
+        "buckets": {**prev["buckets"], **{str(b): folder for b in touched}},
+    }
+    _write_manifest(spark, table, version, manifest)
+    return _manifest_path(table, version)
 
 
 def current_table(spark: SparkSession, table: str) -> DataFrame:
     """The newest committed version as the public table with ``versions``."""
+    if not committed_versions(spark, table):
+        raise FileNotFoundError(f"no committed version in {table}")
     state = read_state(spark, table)
     if state is None:
-        raise FileNotFoundError(f"no committed version in {table}")
+        return spark.createDataFrame([], load_schema_with_versions())
     return state.select(*RAW_COLUMNS, F.size(SEEN).cast("long").alias("versions"))
 
 
@@ -105,3 +200,11 @@ def snapshot_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the export in ``folder`` into its current table and return the table."""
     table = source_output(spark, "snapshot_latest_upsert", folder)
     return upsert(spark, load(spark, folder, "work_items"), table)
+
+
+def load_schema_with_versions():
+    from pyspark.sql import types as T
+
+    from sprintlens.sources.tables import WORK_ITEMS
+
+    return T.StructType(WORK_ITEMS.fields + [T.StructField("versions", T.LongType())])

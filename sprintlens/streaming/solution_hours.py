@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sprintlens.operators.intervals import explode_days
-from sprintlens.plans.snapshots import _version_name, committed_versions
 from sprintlens.plans.work_items import late_rows, typed, valid, with_rate
 from sprintlens.session import source_output
 from sprintlens.streaming.snapshot_upsert import export_stream
@@ -33,6 +32,27 @@ def on_time_totals(stream: DataFrame) -> DataFrame:
     )
 
 
+def _version_name(version: int) -> str:
+    return f"v{version:012d}"
+
+
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the totals versions whose write completed (marked ``_SUCCESS``), ascending."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("v") and name[1:].isdigit() and fs.exists(
+            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        ):
+            out.append(int(name[1:]))
+    return sorted(out)
+
+
 def _write_version(table: str):
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{table}/{_version_name(batch_id)}")

@@ -41,6 +41,28 @@ def test_upsert_is_order_and_batch_independent(spark, sf0001, tmp_path):
     assert _rows(again) == whole
 
 
+def test_upsert_rewrites_only_touched_buckets(spark, sf0001, tmp_path):
+    rows = load(spark, sf0001, "work_items")
+    table = str(tmp_path / "t")
+    snapshots.merge_batch(rows, table, 0, buckets=16)
+    first = snapshots._read_manifest(spark, table, 0)
+    assert len(first["buckets"]) == 16
+    # A batch with the rows of one key touches one bucket; the others stay shared.
+    key = rows.select(*work_items.SNAPSHOT_KEY).where(F.col("bbid").isNotNull()).orderBy(
+        *work_items.SNAPSHOT_KEY).first()
+    one = rows.where((F.col("bbid") == key["bbid"]) & (F.col("snapshot_id") == key["snapshot_id"]))
+    snapshots.merge_batch(one, table, 1)
+    second = snapshots._read_manifest(spark, table, 1)
+    changed = [b for b in second["buckets"] if second["buckets"][b] != first["buckets"][b]]
+    assert len(changed) == 1
+    whole = _rows(work_items.latest_snapshots(rows))
+    assert _rows(snapshots.current_table(spark, table)) == whole
+    # Re-running a version recomputes it from the same predecessor.
+    snapshots.merge_batch(one, table, 1)
+    assert snapshots._read_manifest(spark, table, 1) == second
+    assert _rows(snapshots.current_table(spark, table)) == whole
+
+
 def test_upsert_restart_without_loss_or_double_apply(spark, sf0001, tmp_path):
     whole = _rows(work_items.latest_snapshots(load(spark, sf0001, "work_items")))
     src = tmp_path / "src"
