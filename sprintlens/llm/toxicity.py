@@ -33,7 +33,8 @@ FOLDS = 5
 NEIGHBOURS = 15
 THRESHOLD = 0.5
 _PREFIXES = (4, 5, 6)
-_BLOCK = 128
+_BLOCK = 64
+_FIRST_BLOCKS = 4
 _CACHE_WORDS = 400_000
 
 _find_words = re.compile(r"[^\W\d_]+").findall
@@ -78,40 +79,59 @@ class Vectors:
 
 
 class BlockMaxIndex:
-    """Exact nearest neighbours by cosine among sparse examples, with block upper bounds."""
+    """Exact nearest neighbours by cosine among sparse examples, with block upper bounds.
+
+    Examples are laid out by their heaviest terms, so a block holds like ones
+    and its bound is close to what they reach.  Examples without any term can
+    be nobody's neighbour and are left out.
+    """
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int):
-        self.size = len(vectors)
-        blocks = max(1, -(-self.size // _BLOCK))
-        self._max = np.zeros((n_terms, blocks), np.float32)
+        layout = [tuple(t[np.argsort(-w, kind="stable")]) for t, w in vectors]
+        #: The example at each place of the layout.
+        self._example = np.array(sorted((i for i, x in enumerate(layout) if x), key=lambda i: (layout[i], i)), np.int64)
+        vectors = [vectors[i] for i in self._example]
+        self._blocks = max(1, -(-len(vectors) // _BLOCK))
         terms = np.concatenate([t for t, _ in vectors] or [np.empty(0, np.int64)])
         weights = np.concatenate([w for _, w in vectors] or [np.empty(0)])
-        owner = np.repeat(np.arange(self.size), [len(t) for t, _ in vectors])
-        np.maximum.at(self._max, (terms, owner // _BLOCK), weights)
-        order = np.lexsort((owner, terms))
-        self._owner, self._weight = owner[order], weights[order]
-        cells = terms[order] * blocks + owner[order] // _BLOCK
-        self._start = np.searchsorted(cells, np.arange(n_terms * blocks + 1))
-        self._blocks = blocks
+        place = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
+        self._max = np.zeros((n_terms, self._blocks))
+        np.maximum.at(self._max, (terms, place // _BLOCK), weights)
+        order = np.lexsort((place, terms))
+        self._place, self._weight = place[order], weights[order]
+        cells = terms[order] * self._blocks + place[order] // _BLOCK
+        self._start = np.searchsorted(cells, np.arange(n_terms * self._blocks + 1))
+
+    def _scan(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places in ``blocks`` that share a term with the query, and their cosines."""
+        cells = (terms[:, None] * self._blocks + blocks).ravel()
+        begin, n = self._start[cells], self._start[cells + 1] - self._start[cells]
+        postings = np.repeat(begin - np.cumsum(n) + n, n) + np.arange(n.sum())
+        shares = np.repeat(np.repeat(weights, len(blocks)), n) * self._weight[postings]
+        scores = np.bincount(self._place[postings], shares, len(self._example))
+        found = np.flatnonzero(scores)
+        return found, scores[found]
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, skip: int = -1) -> list[tuple[float, int]]:
         """The ``k`` examples most like the query, most alike first; ``skip`` is left out.
 
-        Examples that share no term with the query are never neighbours.  Of
-        equally near examples the first ones count.
+        The most promising blocks are searched first; of the others only those
+        whose bound is above the ``k``-th best so far can hold a nearer example.
+        Examples that share no term with the query are never neighbours.  Where
+        more are equally near than fit, those in the most promising blocks count.
         """
         bounds = weights @ self._max[terms]
+        order = np.argsort(-bounds, kind="stable")
         best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < -best[-1][0] - 1e-6:
-                break
-            scores = np.zeros(_BLOCK)
-            for term, weight in zip(terms, weights):
-                a, b = self._start[term * self._blocks + block:term * self._blocks + block + 2]
-                scores[self._owner[a:b] - block * _BLOCK] += weight * self._weight[a:b]
-            found = [(-round(float(scores[i]), 9), int(i + block * _BLOCK)) for i in np.flatnonzero(scores > 0)]
-            best = sorted(best + [x for x in found if x[1] != skip])[:k]
-        return [(-s, i) for s, i in best]
+        for blocks in (order[:_FIRST_BLOCKS], order[_FIRST_BLOCKS:]):
+            least = best[-1][0] + 1e-9 if len(best) == k else 0.0
+            blocks = blocks[bounds[blocks] > least]
+            if len(blocks):
+                places, scores = self._scan(terms, weights, blocks)
+                top = np.argsort(-scores, kind="stable")[:k + 1]
+                found = zip(scores[top].tolist(), self._example[places[top]].tolist())
+                best = sorted(best + [x for x in found if x[1] != skip], key=lambda x: -x[0])[:k]
+        return best
 
 
 @dataclass
@@ -154,12 +174,10 @@ def _rising(share: np.ndarray, n: np.ndarray) -> np.ndarray:
     return np.concatenate([np.full(int(k), s) for s, _, k in pools])
 
 
-def _calibrate(model: ToxicityModel, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
-    """Learn how often examples with a given vote are toxic, without their own labels."""
-    votes = [model.vote(*v, skip=i)[0] for i, v in enumerate(vectors)]
-    base = model.labels.mean() if len(model.labels) else 0.0
+def calibrate(model: ToxicityModel, votes: list[float | None]) -> None:
+    """Learn how often examples with a given vote are toxic; ``votes`` are those of the other examples."""
     lone = np.array([v is None for v in votes], bool)
-    model.unmatched = float((model.labels[lone].sum() + base) / (lone.sum() + 1)) if len(votes) else 0.0
+    model.unmatched = float(model.labels[lone].sum() / (lone.sum() + 2))  # leans to 0 where little is known
     bins = np.linspace(0, 1, 11)
     near = np.array([v for v in votes if v is not None])
     at = np.rint(near * 10).astype(int)
@@ -181,8 +199,9 @@ def _count_terms(texts: DataFrame, wanted: Broadcast | None = None) -> DataFrame
                     seen.update(vectors.counts(text).keys())
                 elif text:
                     seen.update({t for w in set(_find_words(text.lower())) for t in terms_of(w)})
-        names = [wanted.value[i] for i in seen] if wanted else list(seen)
-        yield pd.DataFrame({"term": names, "n": list(seen.values())})
+        if seen:
+            names = [wanted.value[i] for i in seen] if wanted else list(seen)
+            yield pd.DataFrame({"term": names, "n": list(seen.values())})
 
     return texts.select("text").mapInPandas(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
@@ -208,7 +227,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     share = min(1.0, max_examples / max(1, usable.count()))
     drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     # At most max_examples rows of two numbers, give or take the evenness of the hash.
-    examples = written(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "labelled").dropDuplicates(["doc_id"])
+    examples = written(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"]), "labelled")
     size = {r["toxic"]: r["n"] for r in examples.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     n_toxic, n_clean = size.get(1, 0), size.get(0, 0)
 
@@ -236,7 +255,17 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     vectors = [(np.array(r["terms"], np.int64), np.array(r["weights"])) for r in rows]
     model = ToxicityModel(vocabulary, idf, [r["doc_id"] for r in rows], np.array([r["toxic"] for r in rows], float),
                           BlockMaxIndex(vectors, len(terms)), np.array([0.0]), np.array([0.0]), 0.0)
-    _calibrate(model, vectors)
+    fitted = spark.sparkContext.broadcast(model)
+
+    def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = Vectors(*content.value)
+        for batch in batches:
+            places = [fitted.value.place[i] for i in batch["doc_id"]]
+            found = [fitted.value.vote(*own.weigh(t), skip=i)[0] for t, i in zip(batch["text"], places)]
+            yield pd.DataFrame({"place": places, "vote": pd.array(found, "Float64")})
+
+    votes = {r["place"]: r["vote"] for r in examples.mapInPandas(vote, "place int, vote double").collect()}
+    calibrate(model, [votes[i] for i in range(len(rows))])
     return model
 
 
