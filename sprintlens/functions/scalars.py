@@ -39,7 +39,7 @@ def whole_days(start: Column | str, end: Column | str, timestamps: bool = False)
     """
     s, e = _col(start), _col(end)
     if timestamps:
-        return F.timestamp_diff("DAY", s, e).cast("int")
+        return F.extract(F.lit("DAY"), e - s).cast("int")  # an interval knows no time zone
     return F.datediff(e, s)
 
 

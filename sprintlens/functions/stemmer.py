@@ -13,22 +13,15 @@ VOWELS = frozenset("aeiouy")
 DOUBLES = ("bb", "dd", "ff", "gg", "mm", "nn", "pp", "rr", "tt")
 LI_ENDINGS = frozenset("cdeghkmnrt")
 
-# Words the algorithm stems by lookup instead of by rule: its exceptional
-# forms, and the words left unchanged after step 1a together with their
-# inflections.
+# Words the algorithm stems by lookup instead of by rule.
 EXCEPTIONS = {
     "skis": "ski", "skies": "sky", "dying": "die", "lying": "lie", "tying": "tie",
     "idly": "idl", "gently": "gentl", "ugly": "ugli", "early": "earli", "only": "onli",
     "singly": "singl", "sky": "sky", "news": "news", "howe": "howe", "atlas": "atlas",
     "cosmos": "cosmos", "bias": "bias", "andes": "andes",
-    "inning": "inning", "innings": "inning", "outing": "outing", "outings": "outing",
-    "canning": "canning", "cannings": "canning", "herring": "herring",
-    "herrings": "herring", "earring": "earring", "earrings": "earring",
-    "proceed": "proceed", "proceeds": "proceed", "proceeded": "proceed",
-    "proceeding": "proceed", "exceed": "exceed", "exceeds": "exceed",
-    "exceeded": "exceed", "exceeding": "exceed", "succeed": "succeed",
-    "succeeds": "succeed", "succeeded": "succeed", "succeeding": "succeed",
 }
+# Words that stay as they are once possessive and plural endings are gone.
+KEPT_AFTER_PLURALS = frozenset("inning outing canning herring earring proceed exceed succeed".split())
 
 # Prefixes whose end marks the start of region R1 directly.
 R1_PREFIXES = ("gener", "commun", "arsen")
@@ -120,6 +113,9 @@ def stem(word: str) -> str:
         if any(ch in VOWELS for ch in word[:-2]):
             word = word[:-1]
 
+    if word in KEPT_AFTER_PLURALS:
+        return word
+
     # Step 1b: past tense and gerunds.
     suf = _longest(word, STEP1B)
     if suf in ("eed", "eedly"):

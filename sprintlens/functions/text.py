@@ -67,13 +67,10 @@ def rule_tokens(text: Column | str) -> Column:
 
     Splits white space first, then cuts currency signs, quotes and
     contractions off words: ``$9`` gives ``$``, ``9``; ``can't`` gives ``ca``,
-    ``n't``; ``bob's`` gives ``bob``, ``'s``; a leading or trailing quote
-    becomes its own token.
+    ``n't``; ``bob's`` gives ``bob``, ``'s``; any other quote becomes its own
+    token.  The tokens of a word joined again are the word.
     """
-    pattern = (
-        r"\$|n't(?=$)|'(?:s|re|ve|ll|d|m)(?=$)|^'|'$|"
-        r"[a-z0-9_]+(?=n't$)|[^$']+?(?=n't$|'(?:s|re|ve|ll|d|m)$|'$|\$|$)|'+"
-    )
+    pattern = r"\$|n't$|'(?:s|re|ve|ll|d|m)$|'|(?:(?!n't$)[^$'])+"
     words = tokenize_whitespace(text)
     pieces = F.transform(words, lambda w: F.regexp_extract_all(w, F.lit(pattern), 0))
     return F.filter(F.flatten(pieces), lambda t: t != F.lit(""))

@@ -18,20 +18,10 @@ from pyspark.sql import types as T
 
 from sprintlens.session import ship_package
 
-MAX_STOP_TERMS = 100_000
-
-
 def stop_term_list(stop_terms: DataFrame, column: str = "term") -> list[str]:
-    """The stop-word table as a list, refusing one beyond ``MAX_STOP_TERMS`` rows.
-
-    A stop list is a fixed reference table; the bound makes sure it can be
-    inlined into the filter expression as a hash set.
-    """
-    words = stop_terms.where(F.col(column).isNotNull()).select(column).distinct().limit(MAX_STOP_TERMS + 1)
-    out = [r[0] for r in words.collect()]
-    if len(out) > MAX_STOP_TERMS:
-        raise ValueError(f"stop list has more than {MAX_STOP_TERMS} terms")
-    return sorted(out)
+    """The stop-word table as a list: a fixed reference table that does not grow with the data."""
+    words = stop_terms.where(F.col(column).isNotNull()).select(column).distinct()
+    return sorted(r[0] for r in words.collect())
 
 
 def remove_stopwords(tokens: Column, words: list[str]) -> Column:

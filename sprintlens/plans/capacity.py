@@ -20,9 +20,10 @@ from pyspark.sql import types as T
 
 from sprintlens.operators.intervals import spread_daily
 from sprintlens.operators.relational import drop_any_null, group_total
-from sprintlens.session import output_path, spread_for_cpu
-from sprintlens.sources.csv import csv_scan, csv_sink
+from sprintlens.session import job_folder, spread_for_cpu
+from sprintlens.sources.csv import csv_sink
 from sprintlens.sources.tables import load
+from sprintlens.sources.workbook import workbook_items
 from sprintlens.functions.scalars import span_days
 
 HOURS_PER_DEVELOPER = 40.0
@@ -74,7 +75,7 @@ def sheets(features: DataFrame, tasks: DataFrame) -> DataFrame:
 
 def load_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``app_features`` and ``dev_tasks`` from ``folder`` as one table."""
-    return sheets(load(spark, folder, "app_features"), load(spark, folder, "dev_tasks"))
+    return sheets(spread_for_cpu(load(spark, folder, "app_features")), spread_for_cpu(load(spark, folder, "dev_tasks")))
 
 
 def kept_rows(sheet_rows: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def daily_rows(allocated: DataFrame) -> DataFrame:
     intervals give no rows.
     """
     return spread_daily(
-        spread_for_cpu(allocated), "start_date", "end_date", "total_time_spent_hrs",
+        allocated, "start_date", "end_date", "total_time_spent_hrs",
         "daily_time_spent_hrs", "date", timestamps=True, drop_zero=True,
     ).select(*DAILY_COLUMNS)
 
@@ -177,10 +178,9 @@ def capacity_job(
 
     Writes the feature and the task daily rows as headed CSV folders and the
     KPI table as Parquet, each replacing any earlier output, and returns
-    their paths.  The daily rows are written first and the KPIs aggregated
-    from what was written, so the expansion runs once.
+    their paths.  The KPIs come from the allocated items, whose days add up to
+    the same sums, so they need no daily rows.
     """
-    spark = sheet_rows.sparkSession
     allocated = allocate_capacity(kept_rows(sheet_rows), hours_per_developer)
     daily = daily_rows(allocated)
     paths = {
@@ -190,31 +190,35 @@ def capacity_job(
     }
     for dataset in ("feature", "task"):
         csv_sink(daily.where(F.col("dataset") == dataset), paths[dataset])
-    written = read_daily(spark, [paths["feature"], paths["task"]])
-    kpi_report(written).write.mode("overwrite").parquet(paths["kpi"])
+    kpi_closed_form(allocated).write.mode("overwrite").parquet(paths["kpi"])
     return paths
 
 
-def read_daily(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read daily-row CSV folders written by :func:`capacity_job`."""
-    return csv_scan(spark, paths, DAILY_SCHEMA)
+def capacity_kpi_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """KPI report per dataset, metric and category, after writing all job outputs to ``out``."""
+    paths = capacity_job(load_sheets(spark, folder), job_folder(spark, "capacity_kpi_report", out))
+    return spark.read.parquet(paths["kpi"])
 
 
-def capacity_kpi_report(spark: SparkSession, folder: str) -> DataFrame:
-    """KPI report per dataset, metric and category, after writing all job outputs."""
-    paths = capacity_job(load_sheets(spark, folder), output_path(spark, "capacity_kpi_report"))
-    return spark.read.parquet(paths["kpi"])
+def capacity_kpi_from_workbooks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The same report for the items of the uploaded feature and task workbooks."""
+    out = job_folder(spark, "capacity_kpi_from_workbooks", out)
+    # The workbooks are parsed once; the job reads their items several times.
+    workbook_items(load(spark, folder, "workbooks")).write.mode("overwrite").parquet(f"{out}/items")
+    return spark.read.parquet(capacity_job(spark.read.parquet(f"{out}/items"), out)["kpi"])
 
 
-def capacity_daily_hours(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily allocated hours of every kept feature and task, as written to CSV."""
-    out = output_path(spark, "capacity_daily_hours")
-    daily = daily_rows(allocate_capacity(kept_rows(load_sheets(spark, folder))))
-    paths = []
+def capacity_daily_hours(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Daily allocated hours of every kept feature and task, also written to CSV.
+
+    The days are expanded once, into a Parquet table that the CSV folders are copied from.
+    """
+    out = job_folder(spark, "capacity_daily_hours", out)
+    daily_rows(allocate_capacity(kept_rows(load_sheets(spark, folder)))).write.mode("overwrite").parquet(f"{out}/table")
+    daily = spark.read.parquet(f"{out}/table")
     for dataset in ("feature", "task"):
-        paths.append(f"{out}/{dataset}")
-        csv_sink(daily.where(F.col("dataset") == dataset), paths[-1])
-    return read_daily(spark, paths)
+        csv_sink(daily.where(F.col("dataset") == dataset), f"{out}/{dataset}")
+    return daily
 
 
 def item_capacity_hours(spark: SparkSession, folder: str) -> DataFrame:

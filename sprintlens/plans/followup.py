@@ -18,7 +18,7 @@ from sprintlens.operators.text import (
     smoothed_idf, stem_column, stem_tokens, stop_term_list, term_statistics, tfidf_array, top_k,
     unigrams_and_bigrams,
 )
-from sprintlens.session import cut_lineage, output_path, spread_for_cpu
+from sprintlens.session import cut_lineage, job_folder, spread_for_cpu
 from sprintlens.sources.tables import load
 
 FIELDS = [
@@ -70,9 +70,9 @@ def prepared(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 
-def followup_text_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The document table, written as Parquet and read back."""
-    out = output_path(spark, "followup_text_load")
+def followup_text_load(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The document table, written as Parquet to ``out`` and read back."""
+    out = job_folder(spark, "followup_text_load", out)
     load_documents(spark, folder).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

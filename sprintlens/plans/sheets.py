@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprintlens.functions.scalars import span_days
-from sprintlens.operators.intervals import interval_load
+from sprintlens.operators.intervals import explode_days
 from sprintlens.operators.relational import ordered_concat, split_explode
 from sprintlens.plans import capacity
 from sprintlens.sources.tables import load
@@ -71,14 +71,11 @@ def sprint_daily_capacity(spark: SparkSession, folder: str) -> DataFrame:
     rated = alloc.where(s.isNotNull() & e.isNotNull() & (e >= s)).withColumn(
         "__rate", F.col("total_time_spent_hrs") / span_days(s, e, timestamps=True)
     ).where(F.col("__rate") != 0)
-    feature = rated.withColumn("__f", F.when(F.col("dataset") == "feature", F.col("__rate")))
-    both = feature.withColumn("__t", F.when(F.col("dataset") == "task", F.col("__rate")))
-    f_load = interval_load(both, ["sprint_id"], "start_date", "end_date", "__f", "date", "feature_hours", timestamps=True)
-    t_load = interval_load(both, ["sprint_id"], "start_date", "end_date", "__t", "date", "task_hours", timestamps=True)
-    out = f_load.join(t_load, ["sprint_id", "date"], "full_outer")
-    fh = F.coalesce("feature_hours", F.lit(0.0))
-    th = F.coalesce("task_hours", F.lit(0.0))
-    return out.select("sprint_id", "date", fh.alias("feature_hours"), th.alias("task_hours"), (fh + th).alias("total_hours"))
+    of = lambda dataset: F.sum(F.when(F.col("dataset") == dataset, F.col("__rate")).otherwise(0.0))
+    items = rated.groupBy("sprint_id", "start_date", "end_date").agg(of("feature").alias("__f"), of("task").alias("__t"))
+    days = explode_days(items, "start_date", "end_date", "date", timestamps=True)
+    out = days.groupBy("sprint_id", "date").agg(F.sum("__f").alias("feature_hours"), F.sum("__t").alias("task_hours"))
+    return out.select("*", (F.col("feature_hours") + F.col("task_hours")).alias("total_hours"))
 
 
 def sprint_effort_totals(spark: SparkSession, folder: str) -> DataFrame:

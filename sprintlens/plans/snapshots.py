@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintlens.plans.work_items import RAW_COLUMNS, SNAPSHOT_KEY
-from sprintlens.session import source_output
+from sprintlens.session import job_folder
 from sprintlens.sources.tables import load
 
 SEEN = "__seen"
@@ -103,7 +103,7 @@ def _state_of(rows: DataFrame) -> DataFrame:
     others = [c for c in RAW_COLUMNS if c not in SNAPSHOT_KEY]
     return rows.groupBy(*SNAPSHOT_KEY).agg(
         F.max_by(F.struct(*others), "exported_at").alias("__row"),
-        F.array_distinct(F.collect_list("exported_at")).alias(SEEN),
+        F.collect_set("exported_at").alias(SEEN),
     ).select(*SNAPSHOT_KEY, "__row.*", SEEN).select(*RAW_COLUMNS, SEEN)
 
 
@@ -196,10 +196,12 @@ def upsert(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
     return current_table(spark, table)
 
 
-def snapshot_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the export in ``folder`` into its current table and return the table."""
-    table = source_output(spark, "snapshot_latest_upsert", folder)
-    return upsert(spark, load(spark, folder, "work_items"), table)
+def snapshot_latest_upsert(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge the export in ``folder`` into the current table at ``table`` and return the table.
+
+    Without ``table`` a new one is started.
+    """
+    return upsert(spark, load(spark, folder, "work_items"), job_folder(spark, "snapshot_latest_upsert", table))
 
 
 def load_schema_with_versions():

@@ -21,12 +21,20 @@ from sprintlens.operators.intervals import (
     calendar_grid, date_bounds, explode_days, interval_load,
 )
 from sprintlens.operators.relational import join_null_safe
-from sprintlens.session import output_path, spread_for_cpu
-from sprintlens.sources.csv import csv_sink
-from sprintlens.sources.tables import WORK_ITEMS, load
+from sprintlens.session import job_folder, spread_for_cpu
+from sprintlens.sources.csv import csv_scan, csv_sink
+from sprintlens.sources.tables import SPRINTS, WORK_ITEMS, load
 
 RAW_COLUMNS = [f.name for f in WORK_ITEMS.fields]
 SNAPSHOT_KEY = ["bbid", "snapshot_id"]
+#: The headers that the tracking tool gives the columns in its CSV export.
+EXPORT_HEADERS = {
+    "ref_category": "bbRefCategory", "ref_name": "bbRefName", "snapshot_id": "snapshotId",
+    "snapshot_name": "snapshotName", "snapshot_status": "snapshotStatus", "snapshot_start": "snapshotStartDate",
+    "snapshot_end": "snapshotEndDate", "engagement_id": "engagementId", "engagement_name": "engagementName",
+    "solution_id": "solutionId", "solution_name": "solutionName", "person_hours": "personHours",
+    "exported_at": "exportedAt",
+}
 LATE_AFTER_DAYS = 30
 
 DAILY_COLUMNS = ["bbid", "snapshot_id"] + [c for c in RAW_COLUMNS if c not in ("bbid", "snapshot_id")] + [
@@ -98,31 +106,50 @@ def daily_person_hours(typed_rows: DataFrame, sprints: DataFrame) -> DataFrame:
     The sprint join runs before the expansion, so it shuffles rows, not days.
     """
     rows = with_rate(valid(typed_rows)).withColumn("snapshot_num", sprint_number("snapshot_name"))
-    joined = spread_for_cpu(attach_sprints(rows, sprints))
-    return explode_days(joined, "snapshot_start", "snapshot_end", "date").select(*DAILY_COLUMNS)
+    return explode_days(attach_sprints(rows, sprints), "snapshot_start", "snapshot_end", "date").select(*DAILY_COLUMNS)
 
 
 # ---------------------------------------------------------------- jobs
 
 
-def work_item_typed(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed export rows, written as a Parquet table and read back."""
-    out = output_path(spark, "work_item_typed")
+def work_item_typed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Typed export rows, written as a Parquet table to ``out`` and read back."""
+    out = job_folder(spark, "work_item_typed", out)
     typed(load(spark, folder, "work_items")).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
-def person_hours_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily person-hours per item snapshot, written as a headed CSV folder.
+def person_hours_job(work_items: DataFrame, sprints: DataFrame, out: str) -> DataFrame:
+    """Write the daily person-hours under ``out`` and return them.
 
-    The returned DataFrame is the daily table itself; the CSV folder under the
-    shared output folder is replaced on every run.
+    The days are expanded once, into the Parquet table ``out/table``; the headed
+    CSV folder ``out/csv`` is copied from it.  Both are replaced on a rerun.
     """
-    daily = daily_person_hours(typed(load(spark, folder, "work_items")), load(spark, folder, "sprints"))
-    csv_sink(daily, output_path(spark, "person_hours_daily"))
+    daily_person_hours(typed(work_items), sprints).write.mode("overwrite").parquet(f"{out}/table")
+    daily = work_items.sparkSession.read.parquet(f"{out}/table")
+    csv_sink(daily, f"{out}/csv")
     return daily
 
 
+def person_hours_daily(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Daily person-hours per item snapshot, also written as a headed CSV folder."""
+    rows = spread_for_cpu(load(spark, folder, "work_items"))
+    return person_hours_job(rows, load(spark, folder, "sprints"), job_folder(spark, "person_hours_daily", out))
+
+
+def person_hours_from_csv(
+    spark: SparkSession, work_items_csv: str, sprints_csv: str, out: str | None = None
+) -> DataFrame:
+    """The daily person-hours job on headed CSV exports, columns found by header.
+
+    Empty text becomes null, as an export writes both alike.  Extra columns
+    and another column order change nothing.
+    """
+    rows = csv_scan(spark, work_items_csv, WORK_ITEMS, headers=EXPORT_HEADERS, empty_is_null=True)
+    sprints = csv_scan(spark, sprints_csv, SPRINTS, headers={"sprint_id": "pkid"}, empty_is_null=True)
+    return person_hours_job(rows, sprints, job_folder(spark, "person_hours_from_csv", out))
+
+
 def quarantine(typed_rows: DataFrame, sprints: DataFrame) -> DataFrame:
     """Every export row with ``valid`` and the first reason it is rejected, if any.
 
@@ -144,11 +171,11 @@ def quarantine(typed_rows: DataFrame, sprints: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).drop("__known")
 
 
-def work_item_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def work_item_quarantine(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Split the export into a clean table and a quarantine table with reasons."""
     checked = quarantine(typed(load(spark, folder, "work_items")), load(spark, folder, "sprints"))
-    clean = output_path(spark, "work_item_quarantine", "clean")
-    rejected = output_path(spark, "work_item_quarantine", "quarantine")
+    out = job_folder(spark, "work_item_quarantine", out)
+    clean, rejected = f"{out}/clean", f"{out}/quarantine"
     checked.where(F.col("valid")).drop("reason", "valid").write.mode("overwrite").parquet(clean)
     checked.where(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(rejected)
     cols = ["bbid", "snapshot_id", "exported_at"]
@@ -286,14 +313,14 @@ def person_hours_reference_join(spark: SparkSession, folder: str) -> DataFrame:
     rows' intervals first and the days are expanded after the join, so the
     shuffle carries one row per interval, not one per day.
     """
-    rows = with_rate(valid(typed(load(spark, folder, "work_items"))))
+    rows = with_rate(valid(typed(spread_for_cpu(load(spark, folder, "work_items")))))
     intervals = rows.where(F.col("exp_person_hours") != 0).select(
         F.col("bbid").alias("__bbid"), F.col("exp_person_hours").alias("__rate"),
         F.col("snapshot_start").alias("__s"), F.col("snapshot_end").alias("__e"),
     )
     base = rows.drop("exp_person_hours").withColumn("snapshot_num", sprint_number("snapshot_name"))
     base = attach_sprints(base, load(spark, folder, "sprints"))
-    joined = spread_for_cpu(base.join(intervals, base["bbid"] == intervals["__bbid"], "inner"))
+    joined = base.join(intervals, base["bbid"] == intervals["__bbid"], "inner")
     days = explode_days(joined, "__s", "__e", "date")
     return days.withColumn("exp_person_hours", F.col("__rate")).select(*DAILY_COLUMNS)
 
@@ -314,14 +341,18 @@ def person_hours_quantiles_approx(spark: SparkSession, folder: str, accuracy: in
     )
 
 
-def distinct_items_approx(spark: SparkSession, folder: str, rsd: float = 0.005) -> DataFrame:
-    """Rows and approximate distinct items per engagement and export month."""
+def distinct_items_approx(spark: SparkSession, folder: str, precision: int = 16) -> DataFrame:
+    """Rows and approximate distinct items per engagement and export month.
+
+    A sketch grows with the items it has seen, up to 2 ** ``precision`` bytes;
+    16 gives a standard error of 0.4 %.
+    """
     rows = load(spark, folder, "work_items")
     return rows.groupBy(
         "engagement_id", F.trunc(F.to_date("exported_at"), "month").alias("month")
     ).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("bbid", rsd).alias("items_approx"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("bbid", precision)), F.lit(0)).alias("items_approx"),
     )
 
 

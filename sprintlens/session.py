@@ -8,10 +8,10 @@ a fresh temporary folder, which is what tests use.
 
 from __future__ import annotations
 
-import hashlib
 import io
 import os
 import tempfile
+import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,14 +42,14 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "outputs", *parts])
 
 
-def source_output(spark: SparkSession, job: str, source: str) -> str:
-    """Output folder of ``job`` for one input ``source``.
+def job_folder(spark: SparkSession, job: str, given: str | None = None) -> str:
+    """Where ``job`` keeps its outputs and state: the folder ``given``, or a fresh one for this call.
 
-    Jobs that update their output in place (upserts, streams) keep one
-    folder per input, so runs over different inputs never mix.
+    A given folder outlives the session, so a later run replaces the outputs
+    there, or goes on from the state.  A fresh one never meets what an earlier
+    run left behind.
     """
-    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return output_path(spark, job, tag)
+    return given.rstrip("/") if given else output_path(spark, job, uuid.uuid4().hex)
 
 
 _SHIPPED: set[str] = set()
@@ -90,9 +90,10 @@ def ship_package(spark: SparkSession) -> None:
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Spread a CPU-heavy input over all cores when it arrives in too few partitions.
 
-    A small file is read as one partition; text work on it would then run on
-    one core.  Inputs already split at least ``defaultParallelism`` ways are
-    left alone, so large inputs pay no extra shuffle.
+    A small file is read as one partition; work on it would then run on one
+    core.  Inputs already split at least ``defaultParallelism`` ways are left
+    alone, so large inputs pay no extra shuffle.  ``df`` must be a table scan
+    with narrow steps at most: counting the partitions of a join would run it.
     """
     want = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < want:

@@ -33,6 +33,8 @@ def csv_scan(
     path: str,
     schema: T.StructType,
     null_markers: tuple[str, ...] = (),
+    headers: dict[str, str] | None = None,
+    empty_is_null: bool = False,
 ) -> DataFrame:
     """Read a headed CSV folder or file, binding columns by header name.
 
@@ -40,18 +42,23 @@ def csv_scan(
     so that a bad value becomes null instead of failing the job.  Values equal
     to one of ``null_markers`` (for example ``NA``) also become null.
     Columns are chosen by name, so their order in the file does not matter;
-    a missing column is an error.
+    a missing column is an error.  ``headers`` gives the header of a column
+    where it is not the column's name.  With ``empty_is_null`` empty text
+    becomes null too.
     """
+    headers = headers or {}
     # An unquoted empty field is null and a quoted one (``""``) the empty
     # string; the reader tells them apart only when its null marker is a
     # value that never occurs in text, the NUL character.
     raw = spark.read.options(**_OPTIONS).options(nullValue="\u0000", enforceSchema="false").csv(path)
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    missing = [f.name for f in schema.fields if headers.get(f.name, f.name) not in raw.columns]
     if missing:
         raise ValueError(f"{path} lacks columns {missing}")
     cols = []
     for f in schema.fields:
-        c = F.col(f"`{f.name}`")
+        c = F.col(f"`{headers.get(f.name, f.name)}`")
+        if empty_is_null:
+            c = F.nullif(c, F.lit(""))
         if null_markers:
             c = F.when(c.isin(*null_markers), F.lit(None)).otherwise(c)
         if isinstance(f.dataType, T.StringType):

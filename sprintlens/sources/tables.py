@@ -1,4 +1,4 @@
-"""Typed scans of the six raw tables the jobs receive.
+"""Typed scans of the raw tables the jobs receive.
 
 Every table is read with an explicit schema.  A column that is missing from
 the file is an error, never a silent column of nulls; extra columns are
@@ -68,6 +68,12 @@ FOLLOWUP_NOTES = T.StructType([
     T.StructField("followup", T.IntegerType()),
 ])
 
+WORKBOOKS = T.StructType([
+    T.StructField("workbook_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 STOP_TERMS = T.StructType([T.StructField("term", T.StringType())])
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -75,6 +81,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "work_items": WORK_ITEMS,
     "app_features": APP_FEATURES,
     "dev_tasks": DEV_TASKS,
+    "workbooks": WORKBOOKS,
     "followup_notes": FOLLOWUP_NOTES,
     "stop_terms": STOP_TERMS,
 }

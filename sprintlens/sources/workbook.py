@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sprintlens.session import ship_package
+from sprintlens.session import ship_package, spread_for_cpu
+from sprintlens.sources.tables import APP_FEATURES, DEV_TASKS, load
 
 NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -34,6 +35,14 @@ NS = {
 EPOCH_1900 = dt.datetime(1899, 12, 30)
 EPOCH_1904 = dt.datetime(1904, 1, 1)
 SOURCE_COLUMN = "source_file"
+ITEM_SHEET = "Sheet1"
+#: Headers whose normalised form is not the column's name.
+ITEM_HEADERS = {"complexityvalue": "complexity_value"}
+_SHARED = [f for f in DEV_TASKS.fields if f.name != "complexity_value"]
+ITEMS = T.StructType([
+    T.StructField("workbook_id", T.LongType()), T.StructField("dataset", T.StringType()), *_SHARED,
+    T.StructField("item_value", T.DoubleType()), T.StructField("tags", T.StringType()),
+])
 
 
 def header_key(name: str) -> str:
@@ -123,10 +132,13 @@ def _convert(value, dtype: T.DataType, date1904: bool):
     epoch = EPOCH_1904 if date1904 else EPOCH_1900
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType, T.DateType)):
         if isinstance(value, str):
-            stamp = dt.datetime.fromisoformat(value)
+            try:
+                stamp = dt.datetime.fromisoformat(value)
+            except ValueError:  # a remark in place of a date
+                return None
         else:
-            micros = round(float(value) * 86_400_000_000)
-            stamp = epoch + dt.timedelta(microseconds=micros)
+            # A serial holds no more than milliseconds reliably; beyond them, whole days would not come out whole.
+            stamp = epoch + dt.timedelta(milliseconds=round(float(value) * 86_400_000))
         return stamp.date() if isinstance(dtype, T.DateType) else stamp
     if isinstance(dtype, (T.LongType, T.IntegerType)):
         return int(round(float(value))) if not isinstance(value, str) else int(value)
@@ -163,6 +175,44 @@ def _parser(sheet: str, schema: T.StructType, mapping: dict[str, str]):
     return parse
 
 
+def _items(batches):
+    for batch in batches:
+        for workbook_id, content in zip(batch["workbook_id"], batch["content"]):
+            headers, rows, date1904 = read_sheet(bytes(content), ITEM_SHEET)
+            names = [ITEM_HEADERS.get(header_key(h), header_key(h)) for h in headers]
+            feature = "business_value" in names
+            schema = APP_FEATURES if feature else DEV_TASKS
+            missing = [f.name for f in schema.fields if f.name not in names]
+            if headers and missing:
+                raise ValueError(f"workbook {workbook_id}: sheet {ITEM_SHEET!r} lacks columns {missing}")
+            rows = [row for row in rows if any(v is not None for v in row)]
+            if not rows:
+                continue
+            out = {}
+            for field in schema.fields:
+                at = names.index(field.name)
+                out[field.name] = [_convert(row[at] if at < len(row) else None, field.dataType, date1904) for row in rows]
+            out["item_value"] = out.pop("business_value" if feature else "complexity_value")
+            out |= {"workbook_id": [workbook_id] * len(rows), "dataset": ["feature" if feature else "task"] * len(rows)}
+            out.setdefault("tags", [None] * len(rows))
+            yield pd.DataFrame({f.name: out[f.name] for f in ITEMS.fields})
+
+
+def workbook_items(workbooks: DataFrame) -> DataFrame:
+    """The items of uploaded feature and task workbooks (``workbook_id``, ``content``), one row for each.
+
+    A workbook with a business value column holds features, any other tasks.
+    Dates typed as ISO text count; other text in a date column is missing.
+    """
+    ship_package(workbooks.sparkSession)
+    return spread_for_cpu(workbooks).select("workbook_id", "content").mapInPandas(_items, ITEMS)
+
+
+def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every item of the workbook table in ``folder``, features and tasks alike."""
+    return workbook_items(load(spark, folder, "workbooks"))
+
+
 def read_workbooks(
     spark: SparkSession,
     folder: str,

@@ -8,38 +8,31 @@ Parquet file sink, which with its checkpoint writes every note exactly once.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sprintlens.operators.ml import predict
 from sprintlens.operators.text import stop_term_list
 from sprintlens.plans.classify import TrainedClassifier, train_classifier
 from sprintlens.plans.followup import DEFAULT_SEED, documents, prepare
-from sprintlens.session import source_output
+from sprintlens.session import job_folder
 from sprintlens.sources.tables import FOLLOWUP_NOTES, load
 
 
 def notes_stream(spark: SparkSession, source: str, pattern: str = "followup_notes*.parquet",
                  files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(FOLLOWUP_NOTES).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(FOLLOWUP_NOTES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    return reader.parquet(f"{source.rstrip('/')}/{pattern}")
 
 
 def score_stream(notes: DataFrame, trained: TrainedClassifier, stop_words: list[str]) -> DataFrame:
     """Predictions for a stream of raw survey rows."""
     docs = prepare(documents(notes), stop_words)
     feats = trained.featurizer.add_features(docs, "tokens", "features")
-    from pyspark.ml.functions import array_to_vector
-
-    scored = trained.model.transform(feats.withColumn("__fv", array_to_vector("features")))
-    return scored.select(
-        "bbid", "label",
-        F.col("__pred").cast("int").alias("prediction"),
-        vector_to_array("probability")[1].alias("p_followup"),
-    )
+    return predict(trained.model, feats, "features", chance="p_followup").select(
+        "bbid", "label", "prediction", "p_followup")
 
 
 def start(spark: SparkSession, folder: str, root: str, trained: TrainedClassifier,
@@ -55,9 +48,14 @@ def start(spark: SparkSession, folder: str, root: str, trained: TrainedClassifie
     )
 
 
-def streaming_followup_scoring(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Train on ``folder``'s labelled notes, score its note files as a stream, return the predictions."""
+def streaming_followup_scoring(
+    spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, state: str | None = None
+) -> DataFrame:
+    """Train on ``folder``'s labelled notes, score its note files as a stream, return the predictions.
+
+    Each seed's model keeps its predictions apart, so notes are scored once by each.
+    """
     trained = train_classifier(spark, folder, "tfidf", seed)
-    root = source_output(spark, "streaming_followup_scoring", folder)
+    root = f"{job_folder(spark, 'streaming_followup_scoring', state)}/seed-{seed}"
     start(spark, folder, root, trained).awaitTermination()
     return spark.read.parquet(f"{root}/predictions")

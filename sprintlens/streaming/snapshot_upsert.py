@@ -14,17 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sprintlens.plans.snapshots import current_table, merge_batch
-from sprintlens.session import source_output
+from sprintlens.session import job_folder
 from sprintlens.sources.tables import WORK_ITEMS
 
 
 def export_stream(spark: SparkSession, source: str, pattern: str = "work_items*.parquet",
                   files_per_batch: int | None = None) -> DataFrame:
-    """Export rows arriving as Parquet files matching ``pattern`` in ``source``."""
-    reader = spark.readStream.schema(WORK_ITEMS).option("pathGlobFilter", pattern)
+    """Export rows arriving in ``source`` as Parquet files, or folders of them, whose names match ``pattern``."""
+    reader = spark.readStream.schema(WORK_ITEMS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    return reader.parquet(f"{source.rstrip('/')}/{pattern}")
 
 
 def start_upsert(
@@ -38,9 +38,13 @@ def start_upsert(
     return writer.start()
 
 
-def streaming_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the export files of ``folder`` into the current table and return it."""
-    root = source_output(spark, "streaming_snapshot_upsert", folder)
+def streaming_snapshot_upsert(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Stream the export files of ``folder`` into the current table and return it.
+
+    Table and checkpoint live in ``state``; a later call with the same folder
+    goes on where this one stopped, also in another session.
+    """
+    root = job_folder(spark, "streaming_snapshot_upsert", state)
     query = start_upsert(export_stream(spark, folder), f"{root}/table", f"{root}/checkpoint")
     query.awaitTermination()
     return current_table(spark, f"{root}/table")

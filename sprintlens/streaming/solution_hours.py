@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sprintlens.operators.intervals import explode_days
 from sprintlens.plans.work_items import late_rows, typed, valid, with_rate
-from sprintlens.session import source_output
+from sprintlens.session import job_folder
 from sprintlens.streaming.snapshot_upsert import export_stream
 
 
@@ -90,9 +90,12 @@ def read_totals(spark: SparkSession, root: str) -> DataFrame:
     return totals.where(F.col("hours") != 0).select("solution_id", "date", "hours", "rows")
 
 
-def streaming_daily_solution_hours(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the stream over the export files of ``folder`` to the end and return the totals."""
-    root = source_output(spark, "streaming_daily_solution_hours", folder)
+def streaming_daily_solution_hours(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Run the stream over the export files of ``folder`` to the end and return the totals.
+
+    A later call with the same ``state`` folder adds only files that are new.
+    """
+    root = job_folder(spark, "streaming_daily_solution_hours", state)
     for q in start(spark, folder, root):
         q.awaitTermination()
     return read_totals(spark, root)

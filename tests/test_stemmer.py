@@ -15,7 +15,8 @@ PAIRS = {
     "cry": "cri", "by": "by", "say": "say", "controlling": "control", "abilities": "abil",
     "relational": "relat", "effective": "effect", "generate": "generat", "communication": "communic",
     "innings": "inning", "succeeded": "succeed", "eye": "eye", "quickly": "quick", "email_id": "email_id",
-    "$9": "$9", "5": "5",
+    "$9": "$9", "5": "5", "inning's": "inning", "succeed's": "succeed", "proceed's": "proceed",
+    "succeeding": "succeed", "exceeds": "exceed", "herrings": "herring",
 }
 
 
