@@ -12,7 +12,6 @@ compared word by word, so the result is exact.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -21,11 +20,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sprintlens.llm.common import LOWER_ASCII, lower_ascii, scan, ship_package, table_path, written
+from sprintlens.llm.common import lower_ascii, scan, ship_package, table_path, written
 
-#: Digits, lower-case letters and everything beyond ASCII, in Python and in Java syntax alike.
+#: Digits, lower-case letters and everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_find_words = re.compile(WORD).findall
+#: The same rule for UTF-8: other bytes become spaces, and A-Z lower case.
+_TO_WORDS = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 WINDOW_WORDS = 10
 #: Windows that one pass over the documents looks for; this bounds what is broadcast.
 BLOCK_WINDOWS = 100_000
@@ -33,9 +33,9 @@ BLOCK_WINDOWS = 100_000
 _FOUND = "n_words long, hit array<int>, items array<string>"
 
 
-def words_of(text: str | None) -> list[str]:
-    """The words of a text; a missing text has none."""
-    return _find_words(text.translate(LOWER_ASCII)) if text else []
+def words_of(text: str | None) -> list[bytes]:
+    """The words of a text in UTF-8; a missing text has none."""
+    return text.encode("utf-8", "surrogatepass").translate(_TO_WORDS).split() if text else []
 
 
 def item_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -53,7 +53,7 @@ def item_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> Data
     )
 
 
-def _document_frequency(docs: DataFrame, vocabulary: Broadcast) -> dict[str, int]:
+def _document_frequency(docs: DataFrame, vocabulary: Broadcast) -> dict[bytes, int]:
     """In how many documents each word of the vocabulary stands."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -61,13 +61,14 @@ def _document_frequency(docs: DataFrame, vocabulary: Broadcast) -> dict[str, int
         for batch in batches:
             for text in batch["text"]:
                 seen.update(wanted.intersection(words_of(text)))
-        yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
+        if seen:
+            yield pd.DataFrame({"word": list(seen.keys()), "n": list(seen.values())})
 
-    counts = docs.select("text").mapInPandas(count, "word string, n long")
-    return {r["word"]: r["n"] for r in counts.groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    counts = docs.select("text").mapInPandas(count, "word binary, n long")
+    return {bytes(r["word"]): r["n"] for r in counts.groupBy("word").agg(F.sum("n").alias("n")).collect()}
 
 
-def prefix_index(windows: list[tuple[str | None, list[str]]], frequency: dict[str, int]) -> dict:
+def prefix_index(windows: list[tuple[str | None, list[bytes]]], frequency: dict[bytes, int]) -> dict:
     """``{rarest word: {(its place, window length): {window: item ids}}}``."""
     index: dict = {}
     for item, words in windows:
@@ -77,7 +78,7 @@ def prefix_index(windows: list[tuple[str | None, list[str]]], frequency: dict[st
     return index
 
 
-def find_windows(words: list[str], index: dict) -> tuple[list[int], set[str]]:
+def find_windows(words: list[bytes], index: dict) -> tuple[list[int], set[str]]:
     """The word positions that windows of the index cover, and the items they belong to."""
     if index.keys().isdisjoint(words):
         return [], set()
@@ -124,7 +125,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     windows = windows.withColumn("block", F.pmod(F.xxhash64("words"), F.lit(blocks)))
     marked = docs.select(F.struct("*").alias("doc"))
     for block in range(blocks):
-        rows = [(r["item_id"], r["words"]) for r in windows.where(F.col("block") == block).collect()]
+        rows = [(r["item_id"], [w.encode() for w in r["words"]]) for r in windows.where(F.col("block") == block).collect()]
         vocabulary = spark.sparkContext.broadcast(frozenset(w for _, words in rows for w in words))
         index = prefix_index(rows, _document_frequency(docs, vocabulary) if rows else {})
         found = _look_up(spark.sparkContext.broadcast(index))("doc.text")
