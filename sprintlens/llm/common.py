@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +12,8 @@ from sprintlens.sources.tables import table_path
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = UPPER.lower()
-#: Lower-cases A-Z only, so every other letter keeps its code point.
-LOWER_ASCII = str.maketrans(UPPER, LOWER)
-#: A run of anything but ASCII white space, in Python and in Java syntax alike.
+#: A run of anything but ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-find_spaced_words = re.compile(SPACED_WORD).findall
 
 
 def scan(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sprintlens.llm.common import LOWER_ASCII, find_spaced_words, scan, ship_package, written
+from sprintlens.llm.common import scan, ship_package, written
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -32,11 +32,12 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
     A text with fewer words than a shingle is one shingle; without words it is 0.
     """
-    words = find_spaced_words(text.translate(LOWER_ASCII)) if text else []
+    # Bytes are split at ASCII white space only, and only A-Z change their case.
+    words = text.encode("utf-8", "surrogatepass").lower().split() if text else []
     if not words:
         return 0
-    joined = " ".join(words).encode("utf-8", "surrogatepass")
-    ends = np.cumsum([len(w) + 1 for w in joined.split(b" ")])
+    joined = b" ".join(words)
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
     starts = np.concatenate(([0], ends[:-1]))
     last = min(shingle_words, len(words)) - 1
     digest, n = xxhash.xxh64_intdigest, len(words) - last
