@@ -163,7 +163,7 @@ def tag_effort_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- SQL statements of the same jobs
-from sprintlens.plans.capacity import ALLOCATED_CTES_SQL, CAPACITY_KPI_REPORT_SQL  # noqa: E402
+from sprintlens.plans.capacity import ALLOCATED_CTES_SQL, CAPACITY_KPI_REPORT_SQL
 
 TOP_CATEGORIES_BY_DENSITY_SQL = """
 WITH k AS (""" + CAPACITY_KPI_REPORT_SQL + """)

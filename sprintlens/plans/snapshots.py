@@ -1,24 +1,19 @@
 """The current item-snapshot table: one row per (bbid, snapshot_id), the latest export.
 
-The table is split into hash buckets of the key and kept as numbered
-versions.  A version is a small manifest naming, for every bucket, the
-folder that holds that bucket's rows.  Merging a batch of export rows:
-
-1. collapses the batch per key and finds the buckets it touches;
-2. reads only those buckets from the newest committed version below the
-   new number, combines them with the batch per key, and writes them under
-   the new version's folder;
-3. writes the new manifest (the previous one with the touched buckets
-   re-pointed), which commits the version.
-
-Untouched buckets are shared between versions, so a batch costs its own
-size plus the buckets it touches, not the whole table.  The merge is order
-independent and idempotent: each key keeps the row with the greatest
-``exported_at`` (rows equal on the key and ``exported_at`` are identical)
-and the set of export times seen, so re-applying a batch, or applying
-batches in any order or split, gives the same table.  Re-running the merge
-for a version number recomputes that version from the same predecessor,
-which is what a restarted stream does with a batch it had not finished.
+The table is a list of runs, each a folder with one row per key.  A batch of
+export rows is collapsed per key and written as a new run of its own.  When
+``FAN_IN`` runs of one level have come together, they are merged into one run of
+the next level, so a batch writes data in proportion to its own size and every
+row is rewritten only a few times however large the table grows.  Reading
+combines the runs, of which there are few.
+
+A version is a small manifest that names its runs; writing it commits the
+version.  Combining is order independent and idempotent: each key keeps the row
+with the greatest ``exported_at`` (rows equal on the key and ``exported_at`` are
+identical) and the set of export times seen, so re-applying a batch, or applying
+batches in any order or split, gives the same table.  Re-running the merge for a
+version number recomputes that version from the same predecessor, which is what
+a restarted stream does with a batch it had not finished.
 """
 
 from __future__ import annotations
@@ -33,8 +28,7 @@ from sprintlens.session import job_folder
 from sprintlens.sources.tables import load
 
 SEEN = "__seen"
-BUCKET = "__bucket"
-DEFAULT_BUCKETS = 64
+FAN_IN = 4
 OUTPUT_COLUMNS = RAW_COLUMNS + ["versions"]
 
 
@@ -94,10 +88,6 @@ def _write_manifest(spark: SparkSession, table: str, version: int, manifest: dic
         raise IOError(f"could not commit {final}")
 
 
-def _bucket_of(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in SNAPSHOT_KEY]), F.lit(buckets)).cast("int")
-
-
 def _state_of(rows: DataFrame) -> DataFrame:
     """Per key: the latest row and the distinct export times seen."""
     others = [c for c in RAW_COLUMNS if c not in SNAPSHOT_KEY]
@@ -120,24 +110,8 @@ def _latest_below(spark: SparkSession, table: str, below: int | None) -> int | N
     return versions[-1] if versions else None
 
 
-def _read_buckets(spark: SparkSession, table: str, manifest: dict, buckets: list[int] | None = None) -> DataFrame | None:
-    """Rows of the named buckets (all when ``buckets`` is None) of a manifest."""
-    chosen = manifest["buckets"] if buckets is None else {
-        str(b): manifest["buckets"][str(b)] for b in buckets if str(b) in manifest["buckets"]
-    }
-    by_version: dict[str, list[str]] = {}
-    for b, folder in chosen.items():
-        by_version.setdefault(folder, []).append(f"{table}/{folder}/{BUCKET}={b}")
-    frames = [
-        spark.read.option("basePath", f"{table}/{folder}").parquet(*paths)
-        for folder, paths in sorted(by_version.items())
-    ]
-    if not frames:
-        return None
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.select(*RAW_COLUMNS, SEEN)
+def _read_runs(spark: SparkSession, table: str, runs: list[dict]) -> DataFrame:
+    return spark.read.parquet(*[f"{table}/{r['folder']}" for r in runs]).select(*RAW_COLUMNS, SEEN)
 
 
 def read_state(spark: SparkSession, table: str, below: int | None = None) -> DataFrame | None:
@@ -145,37 +119,25 @@ def read_state(spark: SparkSession, table: str, below: int | None = None) -> Dat
     version = _latest_below(spark, table, below)
     if version is None:
         return None
-    return _read_buckets(spark, table, _read_manifest(spark, table, version))
+    runs = _read_manifest(spark, table, version)["runs"]
+    rows = _read_runs(spark, table, runs)
+    return rows if len(runs) == 1 else _combine(rows)
 
 
-def merge_batch(batch: DataFrame, table: str, version: int, buckets: int = DEFAULT_BUCKETS) -> str:
-    """Merge export rows ``batch`` into the table as ``version``; returns its manifest path.
-
-    Only the buckets the batch touches are read and rewritten.  The bucket
-    count is fixed when the table is created and read from its manifests.
-    """
+def merge_batch(batch: DataFrame, table: str, version: int, fan_in: int = FAN_IN) -> str:
+    """Merge export rows ``batch`` into the table as ``version``; returns its manifest path."""
     spark = batch.sparkSession
-    prev_version = _latest_below(spark, table, version)
-    prev = _read_manifest(spark, table, prev_version) if prev_version is not None else {"buckets": {}, "bucket_count": buckets}
-    count = int(prev.get("bucket_count", buckets))
-    incoming = _state_of(batch.select(*RAW_COLUMNS)).withColumn(BUCKET, _bucket_of(count))
-    # At most ``count`` small numbers reach the driver.
-    touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
-    old = _read_buckets(spark, table, prev, touched)
-    merged = incoming.drop(BUCKET) if old is None else _combine(old.unionByName(incoming.drop(BUCKET)))
+    prev = _latest_below(spark, table, version)
+    runs = _read_manifest(spark, table, prev)["runs"] if prev is not None else []
+    state, level, merged = _state_of(batch.select(*RAW_COLUMNS)), 0, []
+    while len(runs) >= fan_in - 1 and all(r["level"] == level for r in runs[1 - fan_in:]):
+        merged += runs[1 - fan_in:]
+        runs, level = runs[:1 - fan_in], level + 1
+    if merged:
+        state = _combine(_read_runs(spark, table, merged).unionByName(state))
     folder = f"data/{_version_name(version)}"
-    if touched:
-        # Rebalance on the bucket: adaptive execution groups each bucket's rows
-        # into few files and splits a bucket that outgrows one task.
-        merged.withColumn(BUCKET, _bucket_of(count)).hint("rebalance", BUCKET).write.mode(
-            "overwrite"
-        ).partitionBy(BUCKET).parquet(f"{table}/{folder}")
-    manifest = {
-        "version": version,
-        "bucket_count": count,
-        "buckets": {**prev["buckets"], **{str(b): folder for b in touched}},
-    }
-    _write_manifest(spark, table, version, manifest)
+    state.write.mode("overwrite").parquet(f"{table}/{folder}")
+    _write_manifest(spark, table, version, {"version": version, "runs": [*runs, {"folder": folder, "level": level}]})
     return _manifest_path(table, version)
 
 
@@ -184,8 +146,6 @@ def current_table(spark: SparkSession, table: str) -> DataFrame:
     if not committed_versions(spark, table):
         raise FileNotFoundError(f"no committed version in {table}")
     state = read_state(spark, table)
-    if state is None:
-        return spark.createDataFrame([], load_schema_with_versions())
     return state.select(*RAW_COLUMNS, F.size(SEEN).cast("long").alias("versions"))
 
 
@@ -202,11 +162,3 @@ def snapshot_latest_upsert(spark: SparkSession, folder: str, table: str | None =
     Without ``table`` a new one is started.
     """
     return upsert(spark, load(spark, folder, "work_items"), job_folder(spark, "snapshot_latest_upsert", table))
-
-
-def load_schema_with_versions():
-    from pyspark.sql import types as T
-
-    from sprintlens.sources.tables import WORK_ITEMS
-
-    return T.StructType(WORK_ITEMS.fields + [T.StructField("versions", T.LongType())])

@@ -151,7 +151,7 @@ def sprint_capacity_vs_booked(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- SQL statements of the same jobs
-from sprintlens.plans.work_items import SPRINT_NUMBER_SQL, TYPED_VALID_CTES_SQL  # noqa: E402
+from sprintlens.plans.work_items import SPRINT_NUMBER_SQL, TYPED_VALID_CTES_SQL
 
 SPRINT_NUMBERS_SQL = """
 WITH names AS (SELECT sprint_name AS n FROM sprints UNION SELECT snapshot_name FROM work_items)

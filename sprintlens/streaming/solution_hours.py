@@ -1,8 +1,8 @@
 """Daily booked hours per solution, updated continuously from the export stream.
 
 Valid rows that arrive on time are spread over their days and summed per
-solution and day in Spark's state store; the running totals are written as
-a new table version each micro-batch.  Late rows (exported more than 30
+solution and day in Spark's state store; each micro-batch writes the totals
+that it changed, and readers take the newest total of each day.  Late rows (exported more than 30
 days after their snapshot ended) are set aside by a second query into a
 side table through the file sink, whose own log makes it exactly-once.
 Both queries restart from their checkpoints without double counting.
@@ -33,7 +33,7 @@ def on_time_totals(stream: DataFrame) -> DataFrame:
 
 
 def _version_name(version: int) -> str:
-    return f"v{version:012d}"
+    return f"version={version}"
 
 
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
@@ -46,10 +46,10 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
     out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit() and fs.exists(
+        if name.removeprefix("version=").isdigit() and fs.exists(
             jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
         ):
-            out.append(int(name[1:]))
+            out.append(int(name.removeprefix("version=")))
     return sorted(out)
 
 
@@ -68,7 +68,7 @@ def start(spark: SparkSession, source: str, root: str, files_per_batch: int | No
 
     totals = trig(
         on_time_totals(export_stream(spark, source, files_per_batch=files_per_batch))
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .foreachBatch(_write_version(f"{root}/totals"))
         .option("checkpointLocation", f"{root}/checkpoint_totals")
     ).start()
@@ -82,12 +82,15 @@ def start(spark: SparkSession, source: str, root: str, files_per_batch: int | No
 
 
 def read_totals(spark: SparkSession, root: str) -> DataFrame:
-    """The newest totals, without days whose sum is zero."""
-    versions = committed_versions(spark, f"{root}/totals")
+    """The newest total of every solution and day, without days whose sum is zero."""
+    table = f"{root}/totals"
+    versions = committed_versions(spark, table)
     if not versions:
         raise FileNotFoundError(f"no totals written under {root}")
-    totals = spark.read.parquet(f"{root}/totals/{_version_name(versions[-1])}")
-    return totals.where(F.col("hours") != 0).select("solution_id", "date", "hours", "rows")
+    changes = spark.read.option("basePath", table).parquet(*[f"{table}/{_version_name(v)}" for v in versions])
+    newest = F.max_by(F.struct("hours", "rows"), "version").alias("t")
+    totals = changes.groupBy("solution_id", "date").agg(newest).select("solution_id", "date", "t.*")
+    return totals.where(F.col("hours") != 0)
 
 
 def streaming_daily_solution_hours(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:

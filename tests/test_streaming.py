@@ -41,26 +41,25 @@ def test_upsert_is_order_and_batch_independent(spark, sf0001, tmp_path):
     assert _rows(again) == whole
 
 
-def test_upsert_rewrites_only_touched_buckets(spark, sf0001, tmp_path):
+def test_small_batches_write_in_proportion_to_their_size(spark, sf0001, tmp_path):
     rows = load(spark, sf0001, "work_items")
     table = str(tmp_path / "t")
-    snapshots.merge_batch(rows, table, 0, buckets=16)
-    first = snapshots._read_manifest(spark, table, 0)
-    assert len(first["buckets"]) == 16
-    # A batch with the rows of one key touches one bucket; the others stay shared.
-    key = rows.select(*work_items.SNAPSHOT_KEY).where(F.col("bbid").isNotNull()).orderBy(
-        *work_items.SNAPSHOT_KEY).first()
-    one = rows.where((F.col("bbid") == key["bbid"]) & (F.col("snapshot_id") == key["snapshot_id"]))
-    snapshots.merge_batch(one, table, 1)
-    second = snapshots._read_manifest(spark, table, 1)
-    changed = [b for b in second["buckets"] if second["buckets"][b] != first["buckets"][b]]
-    assert len(changed) == 1
-    whole = _rows(work_items.latest_snapshots(rows))
-    assert _rows(snapshots.current_table(spark, table)) == whole
-    # Re-running a version recomputes it from the same predecessor.
-    snapshots.merge_batch(one, table, 1)
-    assert snapshots._read_manifest(spark, table, 1) == second
-    assert _rows(snapshots.current_table(spark, table)) == whole
+    snapshots.merge_batch(rows, table, 0)
+    small = rows.where(F.pmod(F.xxhash64("bbid"), F.lit(40)) == 0)
+    written = []
+    for version in range(1, 14):
+        snapshots.merge_batch(small, table, version)
+        written.append(spark.read.parquet(f"{table}/data/{snapshots._version_name(version)}").count())
+        # Re-running a version recomputes it from the same predecessor.
+        if version == 7:
+            before = snapshots._read_manifest(spark, table, version)
+            snapshots.merge_batch(small, table, version)
+            assert snapshots._read_manifest(spark, table, version) == before
+    keys = small.select(*work_items.SNAPSHOT_KEY).distinct().count()
+    whole = rows.select(*work_items.SNAPSHOT_KEY).distinct().count()
+    assert sorted(written)[-1] == whole and written.count(whole) == 1 and written.count(keys) == 12
+    assert len(snapshots._read_manifest(spark, table, 13)["runs"]) <= 6
+    assert _rows(snapshots.current_table(spark, table)) == _rows(work_items.latest_snapshots(rows))
 
 
 def test_upsert_restart_without_loss_or_double_apply(spark, sf0001, tmp_path):
@@ -109,5 +108,8 @@ def test_streaming_daily_totals_match_batch(spark, sf0001, tmp_path):
     assert got.keys() == exp.keys()
     for k in exp:
         assert got[k][0] == pytest.approx(exp[k][0]) and got[k][1] == exp[k][1]
+    # A batch writes the days it changed, not all of them.
+    newest = solution_hours.committed_versions(spark, f"{root}/totals")[-1]
+    assert spark.read.parquet(f"{root}/totals/version={newest}").count() < len(exp)
     late = spark.read.parquet(f"{root}/late_rows")
     assert late.count() == work_items.late_rows(typed_rows).count()
