@@ -16,6 +16,7 @@ import json
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -40,9 +41,12 @@ _BLOCKS = ("shard int, block int, start long, doc_ids array<long>, lengths array
            "ranked_ids binary, control binary, data binary")
 _DOCUMENTS = "shard int, doc_id long, start long, n_tokens long, ids_crc32 long"
 
+#: A word of Latin letters with at most one space before it, which is never split further.
+_plain_word = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 _chunks = re.compile(r"\s*\S+|\s+").findall
 _next_cut = re.compile(r"(?<=\S)(?=\s)").search
-_separator_control = re.compile("[\x1c-\x1f]").search
+#: White space to Python but not to tokenizers.
+_DISPUTED = "\x1c\x1d\x1e\x1f"
 
 
 def _cuts_before_space(definition: dict) -> bool:
@@ -55,6 +59,10 @@ def _cuts_before_space(definition: dict) -> bool:
     )
 
 
+def _coded(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 class Encoder:
     """Encodes texts as little-endian 32-bit ids, remembering the words it has seen.
 
@@ -71,26 +79,43 @@ class Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._by_word = _cuts_before_space(json.loads(definition))
         self._known: dict[str, bytes] = {}
+        #: How the model spells single bytes: as themselves where they are printable, else from U+0100 on.
+        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        other = iter(range(0x100, 0x200))
+        self._spelling = {b: b if b in printable else next(other) for b in range(256)}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [_coded(e.ids) for e in found]
+
+    def _learn(self, words: Iterable[str]) -> None:
+        """Remember the ids of new words; plain ones go straight to the model."""
+        model, spelling, others = self._tokenizer.model, self._spelling, []
+        space = chr(spelling[32])
+        for word in words:
+            if _plain_word(word):
+                if word.isascii():  # only the space is spelt otherwise
+                    spelt = space + word[1:] if word[0] == " " else word
+                else:
+                    spelt = word.encode().decode("latin-1").translate(spelling)
+                self._known[word] = _coded([t.id for t in model.tokenize(spelt)])
+            else:
+                others.append(word)
+        self._known.update(zip(others, self._encode(others)))
 
     def encode(self, text: str | None) -> np.ndarray:
         if not text:
             return np.empty(0, "<u4")
-        if not self._by_word or _separator_control(text):
+        if not self._by_word or any(c in text for c in _DISPUTED):
             return np.frombuffer(self._encode([text])[0], "<u4")
         parts, at = [], 0
         while at < len(text):
             cut = _next_cut(text, at + _STEP) if len(text) - at > _STEP else None
             end = cut.start() if cut else len(text)
             chunks = _chunks(text[at:end])
-            new = list({c for c in chunks if c not in self._known})
-            if len(self._known) + len(new) > _CACHE_WORDS:
+            if len(self._known) > _CACHE_WORDS:
                 self._known.clear()
-                new = list(set(chunks))
-            self._known.update(zip(new, self._encode(new)))
+            self._learn(set(chunks).difference(self._known))
             parts.append(b"".join(map(self._known.__getitem__, chunks)))
             at = end
         return np.frombuffer(b"".join(parts), "<u4")
@@ -103,19 +128,20 @@ def encoder(definition: bytes) -> Encoder:
 
 
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
-    """The ids by rank, the control bytes and the data bytes of ``ids``."""
-    distinct, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), "<u4")
-    rank[order] = np.arange(len(order))
-    ranks = rank[place]
+    """The ids by rank, the control bytes and the data bytes of ``ids``, which lie within a vocabulary."""
+    counts = np.bincount(ids)
+    distinct = np.flatnonzero(counts)
+    ranked = distinct[np.argsort(-counts[distinct], kind="stable")].astype("<u4")
+    rank = np.zeros(len(counts), "<u4")
+    rank[ranked] = np.arange(len(ranked))
+    ranks = rank[ids]
     extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     padded = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
     padded[:len(ids)] = extra
     control = (padded.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
     used = np.arange(4) <= extra[:, None]
     data = ranks.view(np.uint8).reshape(-1, 4)[used]
-    return distinct[order].astype("<u4").tobytes(), control.tobytes(), data.tobytes()
+    return ranked.tobytes(), control.tobytes(), data.tobytes()
 
 
 #: For each control byte, how many data bytes its four ids take.
