@@ -4,8 +4,9 @@ Every piece of text on a page hangs on a path of tags from the root.  For each
 path the text length and the punctuation are added up and divided by how often
 the path occurs; article text sits on paths with much of both.  The ratios are
 smoothed along the page, fused into one score and compared with its spread over
-the page.  The element that holds the chosen pieces is the article, and all of
-its text is returned, whatever a single piece scored.  Elements whose tag or
+the page.  The element that holds the chosen pieces is widened to the whole
+article, with its title, lead and lists, and all of its text is returned,
+whatever a single piece scored.  Elements whose tag or
 name says that they are something else (menus, forms, adverts, comments) never
 take part.
 """
@@ -47,21 +48,29 @@ _ENDS_PARAGRAPH = frozenset(
 _SIBLINGS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr"}, "th": {"tr"}}
 #: Elements that can be a whole article.
 _HOLDERS = frozenset("article main section div td body html".split())
+#: Names of elements that hold a whole article, and those that frame a page rather than an article.
+_CONTENT_NAMES = frozenset("content article post entry story main".split())
+_FRAME_NAMES = frozenset("nav navigation navbar menu header masthead footer contentinfo".split())
 _PUNCTUATION = re.compile(r"[^\w\s]").findall
 _NAMES = re.compile(r"[a-z]+").findall
+#: The path of a link outside headings.
+_LINK = re.compile(r"(?!.*/h[1-6](?:/|$)).*/a(?:/|$)").match
 _SMOOTH = np.array([0.25, 0.5, 0.25])
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "path", "other", "depth")
+    __slots__ = ("tag", "parent", "path", "other", "depth", "article", "frame")
 
     def __init__(self, tag: str, parent: _Element | None, names: str = ""):
         self.tag, self.parent = tag, parent
         self.depth = parent.depth + 1 if parent else 0
         self.path = f"{parent.path}/{tag}" if parent else tag
         page_header = tag == "header" and not re.search("/(article|main)/", self.path)
-        own = page_header or tag in OTHER_TAGS or tag not in ("html", "body", "main", "article") and not OTHER_NAMES.isdisjoint(_NAMES(names))
+        words = () if tag in ("html", "body", "main", "article") else _NAMES(names)
+        own = page_header or tag in OTHER_TAGS or not OTHER_NAMES.isdisjoint(words)
         self.other = own or bool(parent and parent.other)
+        self.article = tag in ("article", "main") or tag in _HOLDERS and not _CONTENT_NAMES.isdisjoint(words)
+        self.frame = page_header or tag in ("nav", "footer") or own and not _FRAME_NAMES.isdisjoint(words)
 
 
 class _Page(HTMLParser):
@@ -72,6 +81,7 @@ class _Page(HTMLParser):
         self._open = [_Element("html", None)]
         self._block = 0
         self.pieces: list[tuple[_Element, int, str]] = []
+        self.frames: list[_Element] = []
 
     def _close(self, at: int) -> None:
         if any(e.tag not in INLINE_TAGS for e in self._open[at:]):
@@ -102,6 +112,8 @@ class _Page(HTMLParser):
         if tag not in VOID_TAGS:
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
             self._open.append(_Element(tag, self._open[-1], names.lower()))
+            if self._open[-1].frame:
+                self.frames.append(self._open[-1])
 
     def handle_endtag(self, tag: str) -> None:
         if (at := self._find({tag}, frozenset() if tag in _HOLDERS else _HOLDERS)) is not None:
@@ -139,6 +151,36 @@ def _holder(chosen: list[_Element]) -> _Element:
     return top
 
 
+def _widened(holder: _Element, found: list[tuple[_Element, str]], frames: list[_Element]) -> _Element:
+    """The outermost element around ``holder`` that is still the article.
+
+    That is an article by its tag or name, or any element without menus, page
+    headers and footers whose text beside the holder is not mostly links.
+    """
+    around = [holder]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    level = {element: at for at, element in enumerate(around)}
+
+    def joins(element: _Element) -> int:
+        while element not in level:
+            element = element.parent
+        return level[element]
+
+    framed = min(map(joins, frames), default=len(around))
+    text, links = [0] * len(around), [0] * len(around)
+    for element, words in found:
+        at = joins(element)
+        text[at] += len(words)
+        links[at] += len(words) * bool(_LINK(element.path))
+    widest, plain = holder, True
+    for at, element in enumerate(around[1:], 1):
+        plain = plain and at < framed and 2 * links[at] <= text[at]
+        if plain or element.article:
+            widest = element
+    return widest
+
+
 def _within(element: _Element | None, holder: _Element) -> bool:
     while element is not None and element.depth > holder.depth:
         element = element.parent
@@ -164,6 +206,7 @@ def main_text(html: str | None) -> str:
         return ""
     elements, texts = map(list, zip(*found))
     holder = _holder([e for e, keep in zip(elements, _content(elements, texts)) if keep])
+    holder = _widened(holder, found, page.frames)
     return "\n".join(text for element, text in found if _within(element, holder))
 
 

@@ -15,6 +15,17 @@ def test_article_among_other_parts():
     assert main_text(html) == f"Title\n{LONG}\nShort.\none\ntwo & three"
 
 
+def test_title_lead_and_list_outside_the_paragraphs():
+    body = f"<div class='body'>{f'<p>{LONG} {LONG} {LONG}</p>' * 3}</div>"
+    inside = f"<h1>Title</h1><p class='lead'>A lead.</p>{body}<section><ul><li>one</li><li>two</li></ul></section>"
+    whole = "\n".join(["Title", "A lead.", *[f"{LONG} {LONG} {LONG}"] * 3, "one", "two"])
+    page = "<nav><a href='/'>Home</a></nav><div>Skip this</div>{}<footer>me</footer>"
+    for article in ("<article>{}</article>", "<main><div>{}</div></main>", "<div id='content'>{}</div>", "<div>{}</div>"):
+        assert main_text(page.format(article.format(inside))) == whole
+    assert main_text(f"<body>{inside}</body>") == whole
+    assert main_text(f"<div><a href='/'>Home</a></div><div>{inside}</div>") == whole
+
+
 def test_broken_markup_and_white_space():
     html = f"<article><header><h1>Own&nbsp;title</h1></header><p><b>{LONG}<br>next\n\t line<br><p>x <i>y</i>z</article><div class=ad>Buy, now!</div"
     assert main_text(html) == f"Own title\n{LONG} next line\nx yz"
