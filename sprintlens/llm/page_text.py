@@ -7,8 +7,8 @@ smoothed along the page, fused into one score and compared with its spread over
 the page.  The element that holds the chosen pieces is widened to the whole
 article, with its title, lead and lists, and all of its text is returned,
 whatever a single piece scored.  Elements whose tag or
-name says that they are something else (menus, forms, adverts, comments) never
-take part.
+name says that they are something else (menus, forms, adverts, comments) take no
+part, unless one is a wrapper that holds most of the page's high-scoring text.
 """
 
 from __future__ import annotations
@@ -27,9 +27,9 @@ from sprintlens.llm.common import scan, ship_package
 
 #: Elements that never hold article text.
 OTHER_TAGS = frozenset(
-    "head title script style noscript template nav footer aside form button select option textarea input label "
+    "head title script style noscript template nav footer aside button select option textarea input label "
     "dialog menu iframe object svg canvas audio video map".split())
-#: Words in a class, id or role that mark an element as something other than the article.
+#: Words in a class, id or role that mark an element as something other than the article, as does the tag form.
 OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navigation navbar menu "
     "breadcrumb breadcrumbs header masthead footer sidebar aside widget related recommended share sharing social "
@@ -48,6 +48,10 @@ _ENDS_PARAGRAPH = frozenset(
 _SIBLINGS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr"}, "th": {"tr"}}
 #: Elements that can be a whole article.
 _HOLDERS = frozenset("article main section div td body html".split())
+#: Those of texts that can be longer than the article without being it.
+_SIDE_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion related recommended comment comments "
+    "reply replies respond disqus cookie cookies consent notice notices alert newsletter".split())
 #: Names of elements that hold a whole article, and those that frame a page rather than an article.
 _CONTENT_NAMES = frozenset("content article post entry story main".split())
 _FRAME_NAMES = frozenset("nav navigation navbar menu header masthead footer contentinfo".split())
@@ -59,18 +63,22 @@ _SMOOTH = np.array([0.25, 0.5, 0.25])
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "path", "other", "depth", "article", "frame")
+    __slots__ = ("tag", "parent", "path", "other", "depth", "article", "frame", "never", "named", "side")
 
     def __init__(self, tag: str, parent: _Element | None, names: str = ""):
         self.tag, self.parent = tag, parent
         self.depth = parent.depth + 1 if parent else 0
         self.path = f"{parent.path}/{tag}" if parent else tag
-        page_header = tag == "header" and not re.search("/(article|main)/", self.path)
-        words = () if tag in ("html", "body", "main", "article") else _NAMES(names)
-        own = page_header or tag in OTHER_TAGS or not OTHER_NAMES.isdisjoint(words)
-        self.other = own or bool(parent and parent.other)
+        words = set() if tag in ("html", "body", "main", "article") else set(_NAMES(names))
         self.article = tag in ("article", "main") or tag in _HOLDERS and not _CONTENT_NAMES.isdisjoint(words)
-        self.frame = page_header or tag in ("nav", "footer") or own and not _FRAME_NAMES.isdisjoint(words)
+        in_article = re.search("/(article|main)/", self.path)
+        if in_article or not _CONTENT_NAMES.isdisjoint(words):
+            words.discard("header")  # an article's own header has its title
+        self.never = tag in OTHER_TAGS or tag == "header" and not in_article
+        self.named = tag == "form" or not OTHER_NAMES.isdisjoint(words)
+        self.side = not _SIDE_NAMES.isdisjoint(words)
+        self.frame = self.never and tag in ("nav", "header", "footer") or not _FRAME_NAMES.isdisjoint(words)
+        self.other = self.never or self.named or bool(parent and parent.other)
 
 
 class _Page(HTMLParser):
@@ -81,7 +89,7 @@ class _Page(HTMLParser):
         self._open = [_Element("html", None)]
         self._block = 0
         self.pieces: list[tuple[_Element, int, str]] = []
-        self.frames: list[_Element] = []
+        self.elements = self._open[:]
 
     def _close(self, at: int) -> None:
         if any(e.tag not in INLINE_TAGS for e in self._open[at:]):
@@ -112,8 +120,10 @@ class _Page(HTMLParser):
         if tag not in VOID_TAGS:
             names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
             self._open.append(_Element(tag, self._open[-1], names.lower()))
-            if self._open[-1].frame:
-                self.frames.append(self._open[-1])
+            self.elements.append(self._open[-1])
+            if tag in ("h1", "main"):
+                for element in self._open:
+                    element.side = False
 
     def handle_endtag(self, tag: str) -> None:
         if (at := self._find({tag}, frozenset() if tag in _HOLDERS else _HOLDERS)) is not None:
@@ -187,13 +197,8 @@ def _within(element: _Element | None, holder: _Element) -> bool:
     return element is holder
 
 
-def main_text(html: str | None) -> str:
-    """The article of a page: one line for each block, white space inside a block as one space."""
-    if not html:
-        return ""
-    page = _Page()
-    page.feed(html)
-    page.close()
+def _blocks(page: _Page) -> list[tuple[_Element, str]]:
+    """The blocks of text outside other elements, each with the element of its first piece."""
     owners: dict[int, _Element] = {}
     blocks: dict[int, list[str]] = defaultdict(list)
     for element, block, text in page.pieces:
@@ -201,12 +206,58 @@ def main_text(html: str | None) -> str:
             blocks[block].append(text)
             if text.strip():
                 owners.setdefault(block, element)
-    found = [(element, " ".join("".join(blocks[block]).split())) for block, element in owners.items()]
+    return [(element, " ".join("".join(blocks[block]).split())) for block, element in owners.items()]
+
+
+def _chosen(found: list[tuple[_Element, str]]) -> list[_Element]:
+    elements, texts = map(list, zip(*found))
+    return [e for e, keep in zip(elements, _content(elements, texts)) if keep]
+
+
+def _free_wrappers(page: _Page) -> None:
+    """Let named elements and forms take part that hold most of the page's high-scoring text.
+
+    Adverts, comments and the like can outweigh a short article.  Without a title
+    of their own they are weighed only on a page that has no other text, and so
+    is anything named beside an article element.
+    """
+    in_article = re.compile("/(article|main)(/|$)").search
+    if any(not e.other and text.strip() and in_article(e.path) for e, _, text in page.pieces):
+        for e in page.elements:
+            e.side = e.side or e.named and not in_article(e.path)
+    if all(e.side or not e.named for e in page.elements) and any(not e.other and text.strip() for e, _, text in page.pieces):
+        return
+    for with_side in (False, True):
+        for e in page.elements:
+            e.other = e.never or e.side and not with_side or bool(e.parent and e.parent.other)
+        if found := _blocks(page):
+            break
+    held = defaultdict(int)
+    if found:
+        chosen = set(_chosen(found))
+        for element, text in found:
+            held[element] += len(text) * (element in chosen)
+        for e in reversed(page.elements):
+            if e.parent:
+                held[e.parent] += held[e]
+    most = held[page.elements[0]] / 2
+    for e in page.elements:
+        e.other = e.never or e.named and held[e] <= most or bool(e.parent and e.parent.other)
+        e.frame = e.frame and e.other
+
+
+def main_text(html: str | None) -> str:
+    """The article of a page: one line for each block, white space inside a block as one space."""
+    if not html:
+        return ""
+    page = _Page()
+    page.feed(html)
+    page.close()
+    _free_wrappers(page)
+    found = _blocks(page)
     if not found:
         return ""
-    elements, texts = map(list, zip(*found))
-    holder = _holder([e for e, keep in zip(elements, _content(elements, texts)) if keep])
-    holder = _widened(holder, found, page.frames)
+    holder = _widened(_holder(_chosen(found)), found, [e for e in page.elements if e.frame])
     return "\n".join(text for element, text in found if _within(element, holder))
 
 

@@ -26,6 +26,20 @@ def test_title_lead_and_list_outside_the_paragraphs():
     assert main_text(f"<div><a href='/'>Home</a></div><div>{inside}</div>") == whole
 
 
+def test_wrappers_named_like_other_parts():
+    body = f"<h1>Title</h1>{f'<p>{LONG}</p>' * 3}"
+    extra = f"<div class='sidebar'>Latest, news.</div><div class='comments'>{f'<p>{LONG}</p>' * 9}</div><form>Name</form>"
+    for start, end in (("<form id='aspnetForm'>", "</form>"), ("<div class='content has-sidebar'>", "</div>"),
+                       ("<form><div class='login-page'>", "</div></form>"), ("<div class='with-comments'>", "</div>")):
+        inner = extra.replace("<form>Name</form>", "") if "form" in start else extra
+        inner = "" if "with-comments" in start else inner
+        assert main_text(f"<body><nav>Home</nav>{start}{body}{inner}{end}</body>") == "\n".join(["Title", *[LONG] * 3])
+    entry = f"<article><header class='entry-header'><h1>Title</h1></header><div class='entry-content'><p>{LONG}</p></div></article>"
+    assert main_text(entry) == f"Title\n{LONG}"
+    assert main_text(f"<div class='ad'>{LONG}</div><article><h1>Title</h1><p>Short.</p></article>") == "Title\nShort."
+    assert main_text(f"<h1>Film</h1><div class='comments'>{f'<p>{LONG}</p>' * 9}</div>") == "Film"
+
+
 def test_broken_markup_and_white_space():
     html = f"<article><header><h1>Own&nbsp;title</h1></header><p><b>{LONG}<br>next\n\t line<br><p>x <i>y</i>z</article><div class=ad>Buy, now!</div"
     assert main_text(html) == f"Own title\n{LONG} next line\nx yz"
