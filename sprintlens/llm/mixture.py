@@ -2,8 +2,9 @@
 
 Documents are counted by source and exact length.  A source's target is met by
 whole passes over it and, for what remains, by a number of documents of each
-length: first the same share of every length, then single documents in seeded
-order, and a bounded-knapsack dynamic programme closes the last gap.  Only the
+length: first the same share of every length, and a bounded-knapsack dynamic
+programme closes the gap.  Where a source has very many lengths, single documents
+in seeded order first narrow the gap to a few of its longest documents.  Only the
 length histogram is planned on; documents are then taken in seeded hash order
 up to a cutoff for their source and length.
 """
@@ -24,8 +25,10 @@ WEIGHTS = (3, 1, 2)
 BUDGET_SHARE = 1.5
 MAX_PASSES = 2
 SEED = 42
-#: Words that the dynamic programme closes exactly; this bounds its table.
-GAP_WORDS = 4096
+#: Steps times words up to which the dynamic programme closes the whole gap; this bounds its time.
+WHOLE_GAP = 1 << 29
+#: A larger gap is narrowed to this many of the source's longest documents.
+GAP_DOCUMENTS = 4
 #: Hash ranges that the documents of one source and length are ranked in.
 _RANGES = 1024
 
@@ -38,21 +41,27 @@ def word_count(text: Column) -> Column:
 def knapsack(lengths: Sequence[int], counts: Sequence[int], budget: int) -> list[int]:
     """How many items of each length come closest to ``budget`` without passing it."""
     reach, steps = 1, []
-    full = (1 << (budget + 1)) - 1
+    full, n_bytes = (1 << (budget + 1)) - 1, budget // 8 + 1
+    first = np.zeros(budget + 1, np.int32)  # the step that reaches each sum first
     for at, (length, left) in enumerate(zip(lengths, counts)):
         left = min(left, budget // length) if 0 < length <= budget else 0
         part = 1
         while left > 0 and not reach >> budget & 1:
             part = min(part, left)
-            steps.append((at, part, reach))
-            reach |= reach << part * length & full
+            moved = reach << part * length & full
+            new = moved & ~reach
+            if new:
+                bits = np.unpackbits(np.frombuffer(new.to_bytes(n_bytes, "little"), np.uint8), bitorder="little")
+                first[np.flatnonzero(bits)] = len(steps)
+                steps.append((at, part))
+                reach |= new
             left -= part
             part *= 2
     taken, at_sum = [0] * len(lengths), reach.bit_length() - 1
-    for at, part, before in reversed(steps):
-        if not before >> at_sum & 1:
-            taken[at] += part
-            at_sum -= part * lengths[at]
+    while at_sum:
+        at, part = steps[first[at_sum]]
+        taken[at] += part
+        at_sum -= part * lengths[at]
     return taken
 
 
@@ -65,15 +74,17 @@ def fit_budget(lengths: Sequence[int], counts: Sequence[int], budget: int, seed:
     taken = n * budget // total if total * int(n.max(initial=0)) < 2**62 else (n * (budget / total)).astype(np.int64)
     rest = budget - int((size * taken).sum())
     order = np.random.default_rng(seed).permutation(len(size))
-    moved = True
-    while rest > GAP_WORDS and moved:
-        moved = False
-        for i in order:
-            if taken[i] < n[i] and 0 < size[i] <= rest and rest > GAP_WORDS:
-                taken[i] += 1
-                rest -= int(size[i])
-                moved = True
-    more = knapsack(size[order].tolist(), (n - taken)[order].tolist(), min(rest, GAP_WORDS))
+    steps = int(np.ceil(np.log2(n - taken + 1)).sum())
+    if steps * rest > WHOLE_GAP:
+        gap = GAP_DOCUMENTS * int(size.max())
+        while rest > gap:
+            for i in order:
+                if taken[i] < n[i] and size[i] > 0 and rest > gap:
+                    taken[i] += 1
+                    rest -= int(size[i])
+        # Long documents first: few of them span the gap.
+        order = order[np.argsort(-size[order], kind="stable")]
+    more = knapsack(size[order].tolist(), (n - taken)[order].tolist(), rest)
     taken[order] += np.array(more, np.int64)
     return taken.tolist()
 

@@ -28,6 +28,20 @@ def test_budget_is_met_exactly_where_single_words_are_left():
         assert sum(l * t for l, t in zip(lengths, taken)) == budget and all(0 <= t <= c for t, c in zip(taken, counts))
 
 
+def test_few_long_documents_meet_the_budget():
+    for seed in range(6):
+        assert fit_budget([4999, 5001, 5010], [1, 1, 1], 10_000, seed) == [1, 1, 0]
+    rng = random.Random(2)
+    for longest, n in ((20_000, 12), (1_000_000, 14)):
+        lengths = sorted(rng.sample(range(longest // 2, longest), n))
+        budget = sum(lengths) // 2
+        sums = {0}
+        for length in lengths:
+            sums |= {s + length for s in sums}
+        taken = fit_budget(lengths, [1] * n, budget)
+        assert sum(l * t for l, t in zip(lengths, taken)) == max(s for s in sums if s <= budget)
+
+
 def test_targets_share_out_what_limits_cut_off(spark):
     totals = {"a": 100, "b": 1000, "c": 50, "d": 0, None: 400}
     sources = sorted(totals, key=lambda s: (s is None, s))
