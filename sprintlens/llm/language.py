@@ -29,7 +29,7 @@ UNKNOWN = "und"
 #: Documents whose checksum has this remainder are held out and never learnt from.
 FOLDS, HELD_OUT = 4, 2
 #: Numbers a model may hold for its longest runs, over all languages; rarer runs are left to lower orders.
-MAX_CELLS = 1 << 23
+MAX_CELLS = 1 << 21
 #: One in so many learnable documents calibrates, and at most about this many of them.
 CALIBRATION_SHARE, MAX_CALIBRATION = 16, 20_000
 #: The share of texts in a known language that may be rejected, and the least score of an accepted one.
@@ -201,10 +201,11 @@ def fit_models(docs: DataFrame, max_cells: int = MAX_CELLS) -> LanguageModels:
         if room < 0:
             least = row["class"] + 1
             break
-    kept = counts.where(classes >= least).toPandas()
-    runs, at = np.unique(kept["run"].to_numpy(np.int64), return_inverse=True)
+    column = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) - 1
+    kept = counts.where(classes >= least).select("run", column.cast("int").alias("column"), "n").toArrow()
+    runs, at = np.unique(kept["run"].to_numpy(), return_inverse=True)
     table = np.zeros((len(runs), len(languages)))
-    table[at, kept["lang"].map({lang: i for i, lang in enumerate(languages)})] = kept["n"]
+    table[at, kept["column"].to_numpy()] = kept["n"].to_numpy()
     return LanguageModels(languages, runs, table)
 
 
