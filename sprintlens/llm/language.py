@@ -122,6 +122,7 @@ class LanguageModels:
         """Bits a character that each language's model needs for a text; None for a text without letters."""
         total, n = np.zeros(len(self.languages)), 0
         for runs in runs_of(text):
+            runs.sort()  # neighbouring searches then touch the same memory
             total -= self.log_probabilities(runs).sum(axis=0, dtype=np.float64)
             n += len(runs)
         return total / n / np.log(2) if n else None
