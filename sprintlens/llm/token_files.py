@@ -32,8 +32,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 #: Ids after which a block is closed; a document is never split.
 BLOCK_IDS = 1 << 20
-#: Encoded words a worker remembers before it starts anew.
-_CACHE_WORDS = 400_000
+#: Encoded words a worker remembers; those not met again among the last half of them are forgotten.
+_CACHE_WORDS = 600_000
 #: Characters of a long text that are cut into words at once.
 _STEP = 1 << 20
 
@@ -43,7 +43,8 @@ _DOCUMENTS = "shard int, doc_id long, start long, n_tokens long, ids_crc32 long"
 
 #: A word of Latin letters with at most one space before it, which is never split further.
 _plain_word = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
-_chunks = re.compile(r"\s*\S+|\s+").findall
+#: Pieces that are never joined: plain words, also before a comma or full stop, single line breaks, and what white space separates.
+_chunks = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[\s.,]|$)|\n(?=\S)|\s*+\S++|\s++").findall
 _next_cut = re.compile(r"(?<=\S)(?=\s)").search
 #: White space to Python but not to tokenizers.
 _DISPUTED = "\x1c\x1d\x1e\x1f"
@@ -67,7 +68,8 @@ class Encoder:
     """Encodes texts as little-endian 32-bit ids, remembering the words it has seen.
 
     A byte-level tokenizer splits every text where white space follows another
-    character, so each word (with the space before it) can be encoded alone.
+    character, and where letters end, so each word (with the space before it) can
+    be encoded alone.
     Other tokenizers, and texts with characters whose class is disputed, are
     encoded whole.
     """
@@ -79,6 +81,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._by_word = _cuts_before_space(json.loads(definition))
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         #: How the model spells single bytes: as themselves where they are printable, else from U+0100 on.
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         other = iter(range(0x100, 0x200))
@@ -90,18 +93,20 @@ class Encoder:
 
     def _learn(self, words: Iterable[str]) -> None:
         """Remember the ids of new words; plain ones go straight to the model."""
-        model, spelling, others = self._tokenizer.model, self._spelling, []
-        space = chr(spelling[32])
+        tokenize, spelling, others = self._tokenizer.model.tokenize, self._spelling, []
+        known, older, space = self._known, self._older, chr(spelling[32])
         for word in words:
-            if _plain_word(word):
+            if word in older:
+                known[word] = older[word]
+            elif _plain_word(word):
                 if word.isascii():  # only the space is spelt otherwise
                     spelt = space + word[1:] if word[0] == " " else word
                 else:
                     spelt = word.encode().decode("latin-1").translate(spelling)
-                self._known[word] = _coded([t.id for t in model.tokenize(spelt)])
+                known[word] = _coded([t.id for t in tokenize(spelt)])
             else:
                 others.append(word)
-        self._known.update(zip(others, self._encode(others)))
+        known.update(zip(others, self._encode(others)))
 
     def encode(self, text: str | None) -> np.ndarray:
         if not text:
@@ -113,8 +118,8 @@ class Encoder:
             cut = _next_cut(text, at + _STEP) if len(text) - at > _STEP else None
             end = cut.start() if cut else len(text)
             chunks = _chunks(text[at:end])
-            if len(self._known) > _CACHE_WORDS:
-                self._known.clear()
+            if len(self._known) > _CACHE_WORDS // 2:
+                self._known, self._older = {}, self._known
             self._learn(set(chunks).difference(self._known))
             parts.append(b"".join(map(self._known.__getitem__, chunks)))
             at = end
