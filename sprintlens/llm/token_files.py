@@ -33,7 +33,7 @@ END_ID = 0
 #: Ids after which a block is closed; a document is never split.
 BLOCK_IDS = 1 << 20
 #: Encoded words a worker remembers; those not met again among the last half of them are forgotten.
-_CACHE_WORDS = 600_000
+_CACHE_WORDS = 1_000_000
 #: Characters of a long text that are cut into words at once.
 _STEP = 1 << 20
 
@@ -43,8 +43,9 @@ _DOCUMENTS = "shard int, doc_id long, start long, n_tokens long, ids_crc32 long"
 
 #: A word of Latin letters with at most one space before it, which is never split further.
 _plain_word = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
-#: Pieces that are never joined: plain words, also before a comma or full stop, single line breaks, and what white space separates.
-_chunks = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[\s.,]|$)|\n(?=\S)|\s*+\S++|\s++").findall
+#: Pieces that are never joined: plain words, unless an apostrophe or a letter beyond the plain ones follows, single line breaks,
+#: and what white space separates.
+_chunks = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[\s!-&(-@\[-`{-~]|$)|\n(?=\S)|\s*+\S++|\s++").findall
 _next_cut = re.compile(r"(?<=\S)(?=\s)").search
 #: White space to Python but not to tokenizers.
 _DISPUTED = "\x1c\x1d\x1e\x1f"
@@ -64,66 +65,72 @@ def _coded(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
+class _Pieces(dict):
+    """The ids of pieces of text, each learnt when it is first asked for.
+
+    Plain words go straight to the model, which is faster than the whole tokenizer.
+    """
+
+    def __init__(self, tokenizer):
+        self._tokenizer, self._tokenize, self._older = tokenizer, tokenizer.model.tokenize, {}
+        #: How the model spells single bytes: as themselves where they are printable, else from U+0100 on.
+        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        other = iter(range(0x100, 0x200))
+        self._spelling = {b: b if b in printable else next(other) for b in range(256)}
+        self._space = chr(self._spelling[32])
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self._older.get(piece)
+        if ids is None and _plain_word(piece):
+            if piece.isascii():  # only the space is spelt otherwise
+                spelt = self._space + piece[1:] if piece[0] == " " else piece
+            else:
+                spelt = piece.encode().decode("latin-1").translate(self._spelling)
+            ids = _coded([t.id for t in self._tokenize(spelt)])
+        elif ids is None:
+            ids = self.whole(piece)
+        self[piece] = ids
+        return ids
+
+    def whole(self, text: str) -> bytes:
+        return _coded(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    def forget(self) -> None:
+        """Keep only what is asked for again before the next call."""
+        self._older = dict(self)
+        self.clear()
+
+
 class Encoder:
     """Encodes texts as little-endian 32-bit ids, remembering the words it has seen.
 
     A byte-level tokenizer splits every text where white space follows another
     character, and where letters end, so each word (with the space before it) can
-    be encoded alone.
-    Other tokenizers, and texts with characters whose class is disputed, are
-    encoded whole.
+    be encoded alone.  Other tokenizers, and texts with characters whose class is
+    disputed, are encoded whole.
     """
 
     def __init__(self, definition: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_buffer(definition)
         self._by_word = _cuts_before_space(json.loads(definition))
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-        #: How the model spells single bytes: as themselves where they are printable, else from U+0100 on.
-        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        other = iter(range(0x100, 0x200))
-        self._spelling = {b: b if b in printable else next(other) for b in range(256)}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [_coded(e.ids) for e in found]
-
-    def _learn(self, words: Iterable[str]) -> None:
-        """Remember the ids of new words; plain ones go straight to the model."""
-        tokenize, spelling, others = self._tokenizer.model.tokenize, self._spelling, []
-        known, older, space = self._known, self._older, chr(spelling[32])
-        for word in words:
-            if word in older:
-                known[word] = older[word]
-            elif _plain_word(word):
-                if word.isascii():  # only the space is spelt otherwise
-                    spelt = space + word[1:] if word[0] == " " else word
-                else:
-                    spelt = word.encode().decode("latin-1").translate(spelling)
-                known[word] = _coded([t.id for t in tokenize(spelt)])
-            else:
-                others.append(word)
-        known.update(zip(others, self._encode(others)))
+        self._pieces = _Pieces(Tokenizer.from_buffer(definition))
 
     def encode(self, text: str | None) -> np.ndarray:
         if not text:
             return np.empty(0, "<u4")
         if not self._by_word or any(c in text for c in _DISPUTED):
-            return np.frombuffer(self._encode([text])[0], "<u4")
+            return np.frombuffer(self._pieces.whole(text), "<u4")
         parts, at = [], 0
         while at < len(text):
             cut = _next_cut(text, at + _STEP) if len(text) - at > _STEP else None
             end = cut.start() if cut else len(text)
-            chunks = _chunks(text[at:end])
-            if len(self._known) > _CACHE_WORDS // 2:
-                self._known, self._older = {}, self._known
-            self._learn(set(chunks).difference(self._known))
-            parts.append(b"".join(map(self._known.__getitem__, chunks)))
+            if len(self._pieces) > _CACHE_WORDS // 2:
+                self._pieces.forget()
+            parts.append(b"".join(map(self._pieces.__getitem__, _chunks(text[at:end]))))
             at = end
-        return np.frombuffer(b"".join(parts), "<u4")
+        return np.frombuffer(parts[0] if len(parts) == 1 else b"".join(parts), "<u4")
 
 
 @lru_cache(maxsize=2)

@@ -34,7 +34,7 @@ def test_words_encoded_alone_equal_the_whole_text(definition, monkeypatch):
 
     monkeypatch.setattr(token_files, "_STEP", 50)
     whole, own, rng = Tokenizer.from_buffer(definition), Encoder(definition), random.Random(4)
-    parts = ["it's", " ", "so", ",", ".", ".\n", "a, b.c", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", " ", "!!", "<|endoftext|>", "don't ", "日本", "🙂", "a1b2", "'", "é", "x" * 70, "Über", " ñandú"]
+    parts = ["it's", " ", "so", ",", ".", ".\n", "a, b.c", "w***", "w_3x", "ß&o", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", " ", "!!", "<|endoftext|>", "don't ", "日本", "🙂", "a1b2", "'", "é", "x" * 70, "Über", " ñandú"]
     for _ in range(800):
         text = "".join(rng.choices(parts, k=rng.randint(0, 40)))
         assert own.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
