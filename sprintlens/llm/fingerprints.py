@@ -4,7 +4,7 @@ Every paragraph hashes to a wide vector, and a document is the sum of its
 paragraphs' vectors modulo powers of two.  The order of paragraphs therefore
 does not matter, and a paragraph is inserted or deleted by adding or
 subtracting its vector.  Sixteen 64-bit lanes come from a cryptographic hash of
-the paragraph and settle equality.  The other 128 lanes of 16 bits count the
+the paragraph and settle equality.  The other 128 lanes of 32 bits count the
 paragraph's word beginnings with random signs, so the distance between two sums
 also tells how much text two documents share.
 """
@@ -14,7 +14,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import math
+from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from sprintlens.llm.common import scan, ship_package
 
-_EXACT, _LIKE = 16, 128
+_EXACT, _LIKE = 16, 128  # a lane of 32 bits counts more words than a text column can hold
 #: Bytes from the start of a word that count as one feature; they reach into the following words.
 _REACH = 16
 _MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -52,7 +54,7 @@ class Fingerprint:
         """0 for texts with nothing in common to 1 for equal sums."""
         if np.array_equal(self.exact, other.exact):
             return 1.0
-        a, b = self.like.view(np.int16).astype(float), other.like.view(np.int16).astype(float)
+        a, b = self.like.view(np.int32).astype(float), other.like.view(np.int32).astype(float)
         whole = a @ a + b @ b
         return min(1.0, max(0.0, 2 * (a @ b) / whole)) if whole else 0.0
 
@@ -82,7 +84,7 @@ def fingerprint(text: str | None) -> Fingerprint:
     hashes = _word_beginnings(coded)
     sign = 1.0 - 2.0 * (hashes & np.uint64(1))
     like = np.bincount((hashes >> np.uint64(57)).astype(np.int64), weights=sign, minlength=_LIKE)
-    return Fingerprint(exact, like.astype(np.int64).astype(np.uint16))
+    return Fingerprint(exact, like.astype(np.int64).astype(np.uint32))
 
 
 def edited(text: str, following: str) -> str:
@@ -120,28 +122,36 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
 
     The edited form ends in the beginning of the next document by ``doc_id``;
     after the last comes the first.  Ids are cut into ranges of about equal
-    size, one task each.  The first document of a range is also sent to the
-    range before it, so the texts move once.  Rows without an id come first,
-    rows that repeat an id follow one another by text, and a lone row is its
-    own successor.
+    size, one task each; an id that fills several ranges by itself, as a missing
+    one may, is cut further by a hash of the text.  The first document of a range
+    is also sent to the range before it, so the texts move once.  Rows without an
+    id come first, rows that repeat an id follow one another by that hash, and a
+    lone row is its own successor.
     """
     spark = docs.sparkSession
     ship_package(spark)
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn(
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version")).withColumn(
         "place", F.coalesce("doc_id", F.lit(-(1 << 63))).cast("double"))
-    cuts = sorted(set(rows.select("place").approxQuantile("place", [i / ranges for i in range(1, ranges)], 0.1 / ranges)))
-    into = Bucketizer(splits=[-math.inf, *(cuts or [0.0]), math.inf], inputCol="place", outputCol="range")
-    rows = into.transform(rows).withColumn("range", F.col("range").cast("int"))
+    quantiles = Counter(rows.select("place").approxQuantile("place", [i / ranges for i in range(1, ranges)], 0.1 / ranges))
+    full = {place: n for place, n in quantiles.items() if n > 1}
+    cuts = sorted(quantiles.keys() | {math.nextafter(place, math.inf) for place in full}) or [0.0]
+    parts = [1] + [full.get(place, 1) for place in cuts]
+    into = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="place", outputCol="bucket")
+    parts_of, before = (F.get(F.array(*map(F.lit, x)), F.col("bucket").cast("int")) for x in (parts, [0, *accumulate(parts)][:-1]))
+    share = F.shiftrightunsigned("version", 33) / F.lit(float(1 << 31))
+    # Hashes are compared as unsigned numbers, the way they are cut.
+    rows = into.transform(rows).withColumn("range", (before + F.floor(share * parts_of)).cast("int")).withColumn(
+        "version", F.col("version").bitwiseXOR(F.lit(-(1 << 63))))
     # One row for each range, so this is as small as the list of tasks.
-    heads = sorted((r["range"], r["head"]) for r in rows.groupBy("range").agg(F.min("place").alias("head")).collect())
-    lent = [(head, before) for (_, head), (before, _) in zip(heads, heads[-1:] + heads[:-1])]
-    lent = F.broadcast(spark.createDataFrame(lent, "place double, lender int"))
+    heads = sorted((r["range"], *r["head"]) for r in rows.groupBy("range").agg(F.min(F.struct("place", "version")).alias("head")).collect())
+    lent = [(*head, before) for (_, *head), (before, *_) in zip(heads, heads[-1:] + heads[:-1])]
+    lent = F.broadcast(spark.createDataFrame(lent, "place double, version long, lender int"))
     copies = F.array(F.struct("range", F.lit(False).alias("borrowed")),
                      F.struct(F.col("lender").alias("range"), F.lit(True).alias("borrowed")))
-    sent = rows.join(lent, "place", "left").select("doc_id", "text", F.explode(copies).alias("to"))
-    sent = sent.select("doc_id", "text", "to.range", "to.borrowed").where("range is not null")
-    in_order = sent.repartitionById(len(cuts or [0]) + 1, F.col("range")).sortWithinPartitions("borrowed", "doc_id", "text")
+    sent = rows.join(lent, ["place", "version"], "left").select("doc_id", "version", "text", F.explode(copies).alias("to"))
+    sent = sent.select("doc_id", "version", "text", "to.range", "to.borrowed").where("range is not null")
+    in_order = sent.repartitionById(sum(parts), F.col("range")).sortWithinPartitions("borrowed", "doc_id", "version")
     return in_order.select("doc_id", "text", "borrowed").mapInPandas(_compare, _COMPARED)
 
 

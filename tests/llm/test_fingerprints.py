@@ -3,6 +3,9 @@
 import hashlib
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from sprintlens.llm.fingerprints import compare_with_next, edited, fingerprint
 
 
@@ -50,3 +53,16 @@ def test_few_and_repeated_rows(spark):
     assert sorted(r["doc_id"] for r in compare_with_next(docs).collect()) == [1, 1, 2]
     assert compare_with_next(docs.where("doc_id = 2")).first()["near_next"] == 1.0
     assert compare_with_next(docs.limit(0)).count() == 0
+
+
+def test_very_repetitive_texts_stay_alike():
+    for n in (2_000, 40_000, 300_000):
+        text = "the same line\n" * n
+        assert fingerprint(text).likeness(fingerprint(edited(text, "something else\n" * n))) == pytest.approx(0.8, abs=0.15)
+
+
+def test_rows_without_an_id_are_dealt_to_several_tasks(spark):
+    rows = [(None, f"text {i}") for i in range(2000)] + [(i, "x") for i in range(300)]
+    found = compare_with_next(spark.createDataFrame(rows, "doc_id long, text string")).withColumn("task", F.spark_partition_id())
+    sizes = [r["count"] for r in found.groupBy("task").count().collect()]
+    assert sum(sizes) == 2300 and max(sizes) < 800
