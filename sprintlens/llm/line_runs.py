@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprintlens.llm.common import scan, written
+from sprintlens.llm.mixture import word_count
 
 MIN_WORDS = 50
+#: What a word weighs beside a line; a document has fewer lines.
+WORD = 1 << 31
 _DOC = ["doc", "version"]
 _PLACE = [*_DOC, "pos"]
 
@@ -32,20 +35,21 @@ def _ranked(groups: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Each place of a line that occurs more than once: its ``rank`` and its number of ``words``.
+    """Each place of a line that occurs more than once: its ``rank`` and its ``weight``.
 
-    Words are what single spaces separate, so an empty line counts as one.
+    A line weighs ``WORD`` for each of its words and 1 more, so every line has
+    weight, but no number of empty ones makes up for a word.
     """
     line = F.col("line")
     lines = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"), F.xxhash64("text").alias("version"),
         F.posexplode(F.split("text", "\n")).alias("pos", "line"),
-    ).select(*_PLACE, F.xxhash64(line).alias("h1"), F.xxhash64(F.lit("line"), line).alias("h2"), F.size(F.split(line, " ")).alias("words"))
+    ).select(*_PLACE, F.xxhash64(line).alias("h1"), F.xxhash64(F.lit("line"), line).alias("h2"), (word_count(line) * WORD + 1).alias("weight"))
     lines = written(lines, "lines")
     ids = _ranked(lines.groupBy("h1", "h2").agg(F.count("*").alias("n")).where("n > 1").drop("n"), ["h1", "h2"])
-    places = lines.join(ids, ["h1", "h2"]).select(*_PLACE, "rank", "words")
+    places = lines.join(ids, ["h1", "h2"]).select(*_PLACE, "rank", "weight")
     # Equal rows are one document; the grouping needs no shuffle beside that by document.
-    return written(places.repartition(*_DOC).groupBy(*_PLACE).agg(F.first("rank").alias("rank"), F.first("words").alias("words")), "places")
+    return written(places.repartition(*_DOC).groupBy(*_PLACE).agg(F.first("rank").alias("rank"), F.first("weight").alias("weight")), "places")
 
 
 def _doubled(ranks: DataFrame, step: int) -> DataFrame:
@@ -59,16 +63,17 @@ def _doubled(ranks: DataFrame, step: int) -> DataFrame:
 
 def _shortest_runs(places: DataFrame, min_words: int) -> DataFrame:
     """For each line, the shortest runs from it and up to it with ``min_words`` words: ``pos`` and ``t`` lines."""
+    least = min_words * WORD
     in_order = Window.partitionBy(*_DOC).orderBy("pos")
     runs = places.withColumn("run", F.col("pos") - F.row_number().over(in_order))
     in_run = Window.partitionBy(*_DOC, "run")
-    runs = runs.withColumn("until", F.sum("words").over(in_run.orderBy("pos"))).withColumn("from", F.col("until") - F.col("words"))
-    forward = in_run.orderBy("from").rangeBetween(0, min_words - 1)
-    backward = in_run.orderBy("until").rangeBetween(-(min_words - 1), 0)
+    runs = runs.withColumn("until", F.sum("weight").over(in_run.orderBy("pos"))).withColumn("from", F.col("until") - F.col("weight"))
+    forward = in_run.orderBy("from").rangeBetween(0, least - 1)
+    backward = in_run.orderBy("until").rangeBetween(1 - least, 0)
     runs = runs.select(
         *_PLACE,
-        F.when(F.max("until").over(forward) - F.col("from") >= min_words, F.count("*").over(forward)).alias("after"),
-        F.when(F.col("until") - F.min("from").over(backward) >= min_words, F.count("*").over(backward)).alias("before"),
+        F.when(F.max("until").over(forward) - F.col("from") >= least, F.count("*").over(forward)).alias("after"),
+        F.when(F.col("until") - F.min("from").over(backward) >= least, F.count("*").over(backward)).alias("before"),
     )
     both = F.array(F.struct("pos", F.col("after").alias("t")),
                    F.struct((F.col("pos") - F.col("before") + 1).alias("pos"), F.col("before").alias("t")))
