@@ -111,6 +111,19 @@ def components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, a hash of the text as ``version``, ``fp``, ``component_id`` and the group's ``root``."""
+    ship_package(docs.sparkSession)
+    prints = written(docs.select("doc_id", F.xxhash64("text").alias("version"), fingerprint(F.col("text"), shingle_words).alias("fp")),
+                     "fingerprints")
+    classes = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    roots = components(near_links(classes.select("fp"), max_bits))
+    rooted = classes.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    groups = rooted.select("fp", "root").join(firsts, "root").select("fp", "component_id", "root")
+    return prints.join(groups, "fp").select("doc_id", "version", "fp", "component_id", "root")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``fp`` and ``component_id``, the smallest id of its group.
 
@@ -118,14 +131,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     fingerprint 0 and are linked like any other.  A group whose rows all lack an
     id has a null ``component_id``.  Repeated rows are kept and fall into one group.
     """
-    ship_package(docs.sparkSession)
-    prints = written(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fp")), "fingerprints")
-    classes = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    roots = components(near_links(classes.select("fp"), max_bits))
-    rooted = classes.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.select("fp", "root").join(firsts, "root").select("fp", "component_id")
-    return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
+    return _grouped(docs, shingle_words, max_bits).select("doc_id", "fp", "component_id")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,10 +144,17 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents of ``docs`` with the smallest id of their group, with their own columns.
 
-    Only ids move to find the groups; the texts are joined once, on the id.
-    Rows that repeat an id count as one document.  Rows without an id always stay.
+    Only ids and hashes move to find the groups; the texts are joined once.  Rows
+    are told apart by id and text, so a text that resembles nothing stays, whatever
+    id it shares.  Rows equal in both count as one document.  A group without any
+    id keeps one of its rows.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    later = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_later"))
-    rows = docs.select(F.struct("*").alias("doc"))
-    return rows.join(later, F.col("doc.doc_id") == F.col("_later"), "left_anti").select("doc.*")
+    groups = written(_grouped(docs, shingle_words, max_bits), "groups")
+    later = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"))
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("version"))
+    named = rows.where("doc.doc_id is not null").join(
+        later, (F.col("doc.doc_id") == F.col("_id")) & (F.col("version") == F.col("_version")), "left_anti")
+    nameless = groups.where("component_id is null").groupBy("root").agg(F.min("version").alias("version"))
+    first = rows.where("doc.doc_id is null").join(nameless.select("version"), "version", "left_semi").groupBy("version").agg(
+        F.first("doc").alias("doc"))
+    return named.select("doc.*").unionByName(first.select("doc.*"))

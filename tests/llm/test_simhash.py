@@ -59,5 +59,12 @@ def test_groups_of_odd_rows(spark):
     found = sorted((r["doc_id"] or 0, r["component_id"]) for r in near_duplicate_groups(docs).collect())
     assert found == [(0, 5), (3, 3), (5, 5), (7, 3), *[(9, 5 if near else 9)] * 2, (11, 11)]
     kept = sorted(r["fp"] for r in keep_one_per_group(docs).collect())
-    assert kept == ["a", *([] if near else ["b", "b"]), "d", "e", "f"]
+    assert kept == ["a", *([] if near else ["b", "b"]), "d", "f"]
     assert near_duplicate_groups(docs.limit(0)).count() == 0 and keep_one_per_group(docs.limit(0)).count() == 0
+
+
+def test_rows_go_by_id_and_text_together(spark):
+    text, other = (" ".join(f"{w}{i}" for i in range(300)) for w in "ab")
+    rows = [(1, text, "first"), (2, text, "copy"), (2, other, "alone"), (None, "no id at all", "x"), (None, "no id at all", "x"), (None, text, "copy")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, version string")
+    assert sorted(r["version"] for r in keep_one_per_group(docs).collect()) == ["alone", "first", "x"]
