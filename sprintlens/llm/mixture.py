@@ -138,9 +138,13 @@ def mixing_plan(sizes: DataFrame, seed: int = SEED) -> DataFrame:
     before = F.sum("n").over(Window.partitionBy("source", "size").orderBy("part")) - F.col("n")
     ranges = _match(counts.withColumn("before", before), plans, ["source", "size"]).where(last)
     inside = _match(sizes.withColumn("part", part), ranges.select(*group, "before", "more"), group)
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy("pick")) + F.col("before")
-    cutoffs = inside.withColumn("rank", rank).where("rank = more").select("source", "size", "part", "pick")
-    cutoffs = cutoffs.select("source", "size", F.struct("part", F.col("pick")).alias("cutoff"))
+    in_order = Window.partitionBy(*group).orderBy("pick")
+    inside = inside.select("source", "size", "more", F.struct("part", "pick").alias("cutoff"),
+                           (F.row_number().over(in_order) + F.col("before")).alias("rank"),
+                           # Rows equal in id and text share a hash; only some of them may be wanted.
+                           (F.rank().over(in_order) + F.col("before")).alias("first"),
+                           F.count("*").over(in_order.rangeBetween(0, 0)).alias("equal"))
+    cutoffs = inside.where("rank = more").select("source", "size", "cutoff", (F.col("more") - F.col("first") + 1).alias("wanted"), "equal")
     return _match(plans, cutoffs, ["source", "size"], "left")
 
 
@@ -156,16 +160,23 @@ def mix_sources(docs: DataFrame, seed: int = SEED) -> DataFrame:
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``.  A null source is a source
     of its own, and a null or empty text has no words.  Rows that are equal in id
-    and text are taken together.  Reruns with one seed agree.
+    and text are taken one by one.  Reruns with one seed agree.
     """
     ship_package(docs.sparkSession)
     pick = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
     keyed = docs.select(F.struct("*").alias("doc"), "source", word_count(F.col("text")).alias("size"), pick.alias("pick"))
-    plan = mixing_plan(written(keyed.select("source", "size", "pick"), "sizes"), seed)
+    plan = written(mixing_plan(written(keyed.select("source", "size", "pick"), "sizes"), seed), "cutoffs")
     part = F.shiftrightunsigned("pick", 64 - (_RANGES - 1).bit_length())
-    taken = F.coalesce(F.struct(part.alias("part"), F.col("pick")) <= F.col("cutoff"), F.lit(False))
-    return _match(keyed, plan, ["source", "size"]).select(
-        "doc", "size", "source_size", "target", (F.col("passes") + taken.cast("int")).alias("copies"))
+    place = F.struct(part.alias("part"), F.col("pick"))
+    rows = _match(keyed, plan, ["source", "size"])
+    taken = F.coalesce(place <= F.col("cutoff"), F.lit(False))
+    if plan.where("wanted < equal").isEmpty():
+        return rows.select("doc", "size", "source_size", "target", (F.col("passes") + taken.cast("int")).alias("copies"))
+    split = F.coalesce((place == F.col("cutoff")) & (F.col("wanted") < F.col("equal")), F.lit(False))
+    number = F.row_number().over(Window.partitionBy("source", "size", "pick").orderBy("pick"))
+    some = rows.where(split).withColumn("taken", number <= F.col("wanted"))
+    return rows.where(~split).withColumn("taken", taken).unionByName(some).select(
+        "doc", "size", "source_size", "target", (F.col("passes") + F.col("taken").cast("int")).alias("copies"))
 
 
 def mixture_report(spark: SparkSession, folder: str) -> DataFrame:

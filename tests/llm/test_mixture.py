@@ -76,5 +76,12 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
     assert mixed_documents(docs).columns == docs.columns
 
 
+def test_equal_rows_are_taken_one_by_one(spark):
+    rows = [(7, "w " * 8, "a")] * 100 + [(i, "w " * 20, "b") for i in range(100, 140)] + [(i, "w " * 30, "c") for i in range(200, 240)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    for r in mixed.groupBy("doc.source", "target").agg({"copies": "sum", "size": "max"}).collect():
+        assert abs(r["sum(copies)"] * r["max(size)"] - r["target"]) <= r["max(size)"]
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
