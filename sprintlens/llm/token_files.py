@@ -157,17 +157,18 @@ def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
 
 
 #: For each control byte, how many data bytes its four ids take.
-_LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
+_LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1).astype(np.uint8)
 
 
 def unpack(ranked_ids: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:
     """The ``n`` ids that ``pack`` wrote."""
     lengths = _LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:n]
-    starts = np.cumsum(lengths) - lengths
-    source = np.concatenate((np.frombuffer(data, np.uint8), np.zeros(3, np.uint8)))
-    ranks = np.zeros(n, np.uint32)
-    for byte in range(4):
-        ranks |= np.where(lengths > byte, source[starts + byte], 0).astype(np.uint32) << np.uint32(8 * byte)
+    starts = np.cumsum(lengths, dtype=np.int64) - lengths
+    source = np.frombuffer(data, np.uint8)
+    ranks = source[starts].astype(np.uint32)
+    for byte in range(1, int(lengths.max(initial=1))):
+        longer = np.flatnonzero(lengths > byte)
+        ranks[longer] |= source[starts[longer] + byte].astype(np.uint32) << np.uint32(8 * byte)
     return np.frombuffer(ranked_ids, "<u4")[ranks]
 
 
@@ -226,7 +227,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(row.lengths)
                 ids = unpack(row.ranked_ids, row.control, row.data, int(ends[-1]))
                 starts = ends - row.lengths
-                sums = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(starts, ends)]
+                sums = [zlib.crc32(ids[a:b]) for a, b in zip(starts, ends)]
                 yield pd.DataFrame({"shard": row.shard, "doc_id": pd.array(row.doc_ids, "Int64") if None in list(row.doc_ids) else row.doc_ids,
                                     "start": starts + row.start, "n_tokens": row.lengths, "ids_crc32": sums})
 
