@@ -141,6 +141,9 @@ class ToxicityModel:
     vocabulary: dict[str, int]
     idf: np.ndarray
     ids: list[int]
+    #: A hash of each example's text, by which a text is kept from judging itself.
+    texts: list[int]
+    #: 1 for toxic and 0 for clean examples, between them where labels of one text disagree.
     labels: np.ndarray
     index: BlockMaxIndex
     #: Calibration: votes and the share of toxic examples there, and the share without any neighbour.
@@ -149,7 +152,7 @@ class ToxicityModel:
     unmatched: float
 
     def __post_init__(self):
-        self.place = {doc_id: i for i, doc_id in enumerate(self.ids)}
+        self.place = {text: i for i, text in enumerate(self.texts)}
 
     def vote(self, terms: np.ndarray, weights: np.ndarray, skip: int = -1) -> tuple[float | None, list[int]]:
         near = self.index.nearest(terms, weights, NEIGHBOURS, skip) if len(terms) else []
@@ -217,23 +220,26 @@ def _telling(toxic: int, clean: int, n_toxic: int, n_clean: int) -> float:
 def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic``) of documents that are not held out.
 
-    Missing labels, and labels of missing documents, are ignored.  Without any
+    Each different text is one example, with the mean of its labels.  Missing
+    labels, and labels of missing documents, are ignored.  Without any
     toxic example every text scores 0 or close to it.
     """
     spark = docs.sparkSession
     ship_package(spark)
     usable = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    usable = usable.select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    usable = usable.groupBy("doc_id").agg(F.avg("toxic").alias("toxic"))
     share = min(1.0, max_examples / max(1, usable.count()))
     drawn = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
     # At most max_examples rows of two numbers, give or take the evenness of the hash.
-    examples = written(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"]), "labelled")
-    size = {r["toxic"]: r["n"] for r in examples.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    n_toxic, n_clean = size.get(1, 0), size.get(0, 0)
+    labelled = docs.select("doc_id", "text", F.xxhash64("text").alias("version")).join(F.broadcast(drawn), "doc_id")
+    examples = written(labelled.groupBy("version").agg(
+        F.first("text").alias("text"), F.min("doc_id").alias("doc_id"), F.avg("toxic").alias("toxic")), "labelled")
+    is_toxic = F.col("toxic") >= THRESHOLD
+    n_toxic, n_clean = examples.agg(F.count_if(is_toxic), F.count_if(~is_toxic)).first()
 
-    toxic = {r["term"]: r["n"] for r in _count_terms(examples.where("toxic = 1")).where("n >= 3").collect()}
+    toxic = {r["term"]: r["n"] for r in _count_terms(examples.where(is_toxic)).where("n >= 3").collect()}
     candidates = spark.sparkContext.broadcast(sorted(toxic))
-    clean = {r["term"]: r["n"] for r in _count_terms(examples.where("toxic = 0"), candidates).collect()}
+    clean = {r["term"]: r["n"] for r in _count_terms(examples.where(~is_toxic), candidates).collect()}
     enough = 2 * math.log(max(2, len(toxic)))  # what the best of so many terms may reach by chance
     terms = sorted(t for t, n in toxic.items() if n_clean and _telling(n, clean.get(t, 0), n_toxic, n_clean) > enough)
 
@@ -247,20 +253,20 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
         own = Vectors(*content.value)
         for batch in batches:
             found = [own.weigh(t) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"],
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "version": batch["version"], "toxic": batch["toxic"],
                                 "terms": [t for t, _ in found], "weights": [w for _, w in found]})
 
-    rows = examples.mapInPandas(vectorise, "doc_id long, toxic int, terms array<long>, weights array<double>").collect()
-    rows.sort(key=lambda r: r["doc_id"])
+    rows = examples.mapInPandas(vectorise, "doc_id long, version long, toxic double, terms array<long>, weights array<double>").collect()
+    rows.sort(key=lambda r: r["version"])
     vectors = [(np.array(r["terms"], np.int64), np.array(r["weights"])) for r in rows]
-    model = ToxicityModel(vocabulary, idf, [r["doc_id"] for r in rows], np.array([r["toxic"] for r in rows], float),
-                          BlockMaxIndex(vectors, len(terms)), np.array([0.0]), np.array([0.0]), 0.0)
+    model = ToxicityModel(vocabulary, idf, [r["doc_id"] for r in rows], [r["version"] for r in rows],
+                          np.array([r["toxic"] for r in rows], float), BlockMaxIndex(vectors, len(terms)), np.array([0.0]), np.array([0.0]), 0.0)
     fitted = spark.sparkContext.broadcast(model)
 
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = Vectors(*content.value)
         for batch in batches:
-            places = [fitted.value.place[i] for i in batch["doc_id"]]
+            places = [fitted.value.place[i] for i in batch["version"]]
             found = [fitted.value.vote(*own.weigh(t), skip=i)[0] for t, i in zip(batch["text"], places)]
             yield pd.DataFrame({"place": places, "vote": pd.array(found, "Float64")})
 
@@ -272,23 +278,23 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
 def judge(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row of ``docs`` as ``doc``, with ``judged``: its ``score`` and ``evidence``.
 
-    The evidence is the ids of the nearest examples.  A document that is itself
-    an example is judged by the others.  Null and empty texts have no
+    The evidence is the ids of the nearest examples.  A text that is itself an
+    example is judged by the others, whatever its id, so equal texts score alike.  Null and empty texts have no
     neighbours and get the score of texts without any telling term.
     """
     content = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(texts: pd.Series, ids: pd.Series) -> pd.DataFrame:
+    def score(texts: pd.Series, versions: pd.Series) -> pd.DataFrame:
         fitted = content.value
         vectors = fitted.__dict__.setdefault("vectors", Vectors(fitted.vocabulary, fitted.idf))
         rows = []
-        for text, doc_id in zip(texts, ids):
-            vote, evidence = fitted.vote(*vectors.weigh(text), skip=fitted.place.get(doc_id, -1))
+        for text, version in zip(texts, versions):
+            vote, evidence = fitted.vote(*vectors.weigh(text), skip=fitted.place.get(version, -1))
             rows.append((fitted.calibrated(vote), evidence))
         return pd.DataFrame(rows, columns=["score", "evidence"])
 
     judged = F.pandas_udf(score, "score double, evidence array<long>").asNondeterministic()
-    return docs.select(F.struct("*").alias("doc"), judged("text", F.col("doc_id").cast("long")).alias("judged"))
+    return docs.select(F.struct("*").alias("doc"), judged("text", F.xxhash64("text")).alias("judged"))
 
 
 def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:

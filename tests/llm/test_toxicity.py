@@ -68,3 +68,13 @@ def test_odd_rows_and_missing_labels(spark):
         labels = spark.createDataFrame(labels, "doc_id long, toxic int")
         assert sorted(r["score"] for r in drop_toxic(docs, labels).collect()) == [5, 6, 7, 8, 8]
         assert drop_toxic(docs.limit(0), labels).count() == 0
+
+
+def test_scores_depend_on_the_text_alone(spark):
+    rows = corpus(500)
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows] + [(1, 1), (1, 0)], "doc_id long, toxic int")
+    model = fit(docs, labels)
+    renamed = docs.select((docs["doc_id"] * 7 + 1).alias("doc_id"), "text")
+    first, second = (sorted(map(tuple, judge(d, model).select("doc.text", "judged.score").collect())) for d in (docs, renamed))
+    assert first == second
