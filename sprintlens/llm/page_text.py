@@ -35,6 +35,8 @@ OTHER_NAMES = frozenset(
     "breadcrumb breadcrumbs header masthead footer sidebar aside widget related recommended share sharing social "
     "comment comments reply replies respond disqus cookie cookies consent notice notices alert popup modal overlay "
     "newsletter subscribe signup login search form pagination pager toolbar complementary contentinfo".split())
+#: Words beside those in a name that say where or how something stands, not what it is.
+_PLACES = frozenset("site page main top bottom left right box bar block list item wrapper container section area slot inner outer".split())
 #: Elements without content, and those that do not start a block of their own.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE_TAGS = frozenset(
@@ -69,11 +71,14 @@ class _Element:
         self.tag, self.parent = tag, parent
         self.depth = parent.depth + 1 if parent else 0
         self.path = f"{parent.path}/{tag}" if parent else tag
-        words = set() if tag in ("html", "body", "main", "article") else set(_NAMES(names))
+        parts = [set()] if tag in ("html", "body", "main", "article") else [set(_NAMES(name)) for name in names.split()]
+        words = set().union(*parts)
         self.article = tag in ("article", "main") or tag in _HOLDERS and not _CONTENT_NAMES.isdisjoint(words)
         in_article = re.search("/(article|main)/", self.path)
         if in_article or not _CONTENT_NAMES.isdisjoint(words):
             words.discard("header")  # an article's own header has its title
+        if in_article:  # there a name counts only where nothing in it speaks of the subject, as in notice-period
+            words = set().union(*[part for part in parts if part <= OTHER_NAMES | _PLACES]) - {"header"}
         self.never = tag in OTHER_TAGS or tag == "header" and not in_article
         self.named = tag == "form" or not OTHER_NAMES.isdisjoint(words)
         self.side = not _SIDE_NAMES.isdisjoint(words)

@@ -40,6 +40,12 @@ def test_wrappers_named_like_other_parts():
     assert main_text(f"<h1>Film</h1><div class='comments'>{f'<p>{LONG}</p>' * 9}</div>") == "Film"
 
 
+def test_names_that_speak_of_the_subject():
+    parts = [f"<p class='notice-period'>{LONG}</p>", "<p class='ad-hoc'>Short.</p>", "<section id='login-tutorial'><p>Log in.</p></section>"]
+    others = "<div class='ad-slot'>Buy, now!</div><div class='text comments-list'><p>Says a reader.</p></div>"
+    assert main_text(f"<article><h1>Title</h1>{''.join(parts)}{others}</article>") == f"Title\n{LONG}\nShort.\nLog in."
+
+
 def test_broken_markup_and_white_space():
     html = f"<article><header><h1>Own&nbsp;title</h1></header><p><b>{LONG}<br>next\n\t line<br><p>x <i>y</i>z</article><div class=ad>Buy, now!</div"
     assert main_text(html) == f"Own title\n{LONG} next line\nx yz"
