@@ -1,158 +1,44 @@
 """The current item-snapshot table: one row per (bbid, snapshot_id), the latest export.
 
-The table is a list of runs, each a folder with one row per key.  A batch of
-export rows is collapsed per key and written as a new run of its own.  When
-``FAN_IN`` runs of one level have come together, they are merged into one run of
-the next level, so a batch writes data in proportion to its own size and every
-row is rewritten only a few times however large the table grows.  Reading
-combines the runs, of which there are few.
-
-A version is a small manifest that names its runs; writing it commits the
-version.  Combining is order independent and idempotent: each key keeps the row
-with the greatest ``exported_at`` (rows equal on the key and ``exported_at`` are
-identical) and the set of export times seen, so re-applying a batch, or applying
-batches in any order or split, gives the same table.  Re-running the merge for a
-version number recomputes that version from the same predecessor, which is what
-a restarted stream does with a batch it had not finished.
+Each batch of export rows is collapsed per key and written as a Parquet folder of
+its own.  Reading takes the newest row of every key over all batches.  Rows equal on
+the key and ``exported_at`` are identical, and each batch keeps the export times it
+has seen, so applying batches again, in any order or split, gives the same table.
 """
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sprintlens.plans.work_items import RAW_COLUMNS, SNAPSHOT_KEY
 from sprintlens.session import job_folder
+from sprintlens.sources.batches import committed_versions, read_batches, write_batch
 from sprintlens.sources.tables import load
 
 SEEN = "__seen"
-FAN_IN = 4
-OUTPUT_COLUMNS = RAW_COLUMNS + ["versions"]
-
-
-def _jvm(spark: SparkSession):
-    return spark.sparkContext._jvm
-
-
-def _fs(spark: SparkSession, path: str):
-    p = _jvm(spark).org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _version_name(version: int) -> str:
-    return f"v{version:012d}"
-
-
-def _manifest_path(table: str, version: int) -> str:
-    return f"{table}/manifests/{_version_name(version)}.json"
-
-
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Version numbers whose manifest was written, ascending."""
-    fs, root = _fs(spark, f"{table}/manifests")
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v") and name.endswith(".json") and name[1:-5].isdigit():
-            out.append(int(name[1:-5]))
-    return sorted(out)
-
-
-def _read_manifest(spark: SparkSession, table: str, version: int) -> dict:
-    fs, p = _fs(spark, _manifest_path(table, version))
-    stream = fs.open(p)
-    try:
-        text = _jvm(spark).org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-    return json.loads(text)
-
-
-def _write_manifest(spark: SparkSession, table: str, version: int, manifest: dict) -> None:
-    """Write the manifest under a temporary name, then rename it into place."""
-    final = _manifest_path(table, version)
-    fs, target = _fs(spark, final)
-    tmp = _jvm(spark).org.apache.hadoop.fs.Path(final + ".tmp")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(tmp, target):
-        raise IOError(f"could not commit {final}")
-
-
-def _state_of(rows: DataFrame) -> DataFrame:
-    """Per key: the latest row and the distinct export times seen."""
-    others = [c for c in RAW_COLUMNS if c not in SNAPSHOT_KEY]
-    return rows.groupBy(*SNAPSHOT_KEY).agg(
-        F.max_by(F.struct(*others), "exported_at").alias("__row"),
-        F.collect_set("exported_at").alias(SEEN),
-    ).select(*SNAPSHOT_KEY, "__row.*", SEEN).select(*RAW_COLUMNS, SEEN)
-
-
-def _combine(states: DataFrame) -> DataFrame:
-    others = [c for c in RAW_COLUMNS if c not in SNAPSHOT_KEY]
-    return states.groupBy(*SNAPSHOT_KEY).agg(
-        F.max_by(F.struct(*others), "exported_at").alias("__row"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(SEEN)))).alias(SEEN),
-    ).select(*SNAPSHOT_KEY, "__row.*", SEEN).select(*RAW_COLUMNS, SEEN)
-
-
-def _latest_below(spark: SparkSession, table: str, below: int | None) -> int | None:
-    versions = [v for v in committed_versions(spark, table) if below is None or v < below]
-    return versions[-1] if versions else None
-
-
-def _read_runs(spark: SparkSession, table: str, runs: list[dict]) -> DataFrame:
-    return spark.read.parquet(*[f"{table}/{r['folder']}" for r in runs]).select(*RAW_COLUMNS, SEEN)
 
 
-def read_state(spark: SparkSession, table: str, below: int | None = None) -> DataFrame | None:
-    """Every row of the newest committed version (below ``below`` when given), or None."""
-    version = _latest_below(spark, table, below)
-    if version is None:
-        return None
-    runs = _read_manifest(spark, table, version)["runs"]
-    rows = _read_runs(spark, table, runs)
-    return rows if len(runs) == 1 else _combine(rows)
+def _newest() -> Column:
+    return F.max_by(F.struct(*[c for c in RAW_COLUMNS if c not in SNAPSHOT_KEY]), "exported_at").alias("__row")
 
 
-def merge_batch(batch: DataFrame, table: str, version: int, fan_in: int = FAN_IN) -> str:
-    """Merge export rows ``batch`` into the table as ``version``; returns its manifest path."""
-    spark = batch.sparkSession
-    prev = _latest_below(spark, table, version)
-    runs = _read_manifest(spark, table, prev)["runs"] if prev is not None else []
-    state, level, merged = _state_of(batch.select(*RAW_COLUMNS)), 0, []
-    while len(runs) >= fan_in - 1 and all(r["level"] == level for r in runs[1 - fan_in:]):
-        merged += runs[1 - fan_in:]
-        runs, level = runs[:1 - fan_in], level + 1
-    if merged:
-        state = _combine(_read_runs(spark, table, merged).unionByName(state))
-    folder = f"data/{_version_name(version)}"
-    state.write.mode("overwrite").parquet(f"{table}/{folder}")
-    _write_manifest(spark, table, version, {"version": version, "runs": [*runs, {"folder": folder, "level": level}]})
-    return _manifest_path(table, version)
+def merge_batch(batch: DataFrame, table: str, version: int) -> None:
+    """Add export rows to the table as batch ``version``, replacing an earlier try at it."""
+    state = batch.groupBy(*SNAPSHOT_KEY).agg(_newest(), F.collect_set("exported_at").alias(SEEN))
+    write_batch(state.select(*SNAPSHOT_KEY, "__row.*", SEEN), table, version)
 
 
 def current_table(spark: SparkSession, table: str) -> DataFrame:
-    """The newest committed version as the public table with ``versions``."""
-    if not committed_versions(spark, table):
-        raise FileNotFoundError(f"no committed version in {table}")
-    state = read_state(spark, table)
-    return state.select(*RAW_COLUMNS, F.size(SEEN).cast("long").alias("versions"))
+    """The newest row of every item snapshot, with its number of ``versions``."""
+    seen = F.size(F.array_distinct(F.flatten(F.collect_list(SEEN)))).cast("long").alias("versions")
+    rows = read_batches(spark, table).groupBy(*SNAPSHOT_KEY).agg(_newest(), seen)
+    return rows.select(*SNAPSHOT_KEY, "__row.*", "versions").select(*RAW_COLUMNS, "versions")
 
 
 def upsert(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
-    """Apply one export batch as the table's next version and return the table."""
-    versions = committed_versions(spark, table)
-    merge_batch(batch, table, (versions[-1] + 1) if versions else 0)
+    """Apply one export as the table's next batch and return the table."""
+    merge_batch(batch, table, max(committed_versions(spark, table), default=-1) + 1)
     return current_table(spark, table)
 
 

@@ -1,11 +1,10 @@
 """Keep the current item-snapshot table up to date from a stream of export files.
 
-Each micro-batch is merged into the versioned current table as the version
-numbered by the batch id (see :mod:`sprintlens.plans.snapshots`).  The
-stream's checkpoint records which files each batch read; after a stop or a
-crash the restarted query re-runs the unfinished batch with the same id,
-which rewrites the same version from the same predecessor, so nothing is
-lost or applied twice.
+Each micro-batch is added to the current table under its batch id (see
+:mod:`sprintlens.plans.snapshots`).  The stream's checkpoint records which files
+each batch read; after a stop or a crash the restarted query re-runs the
+unfinished batch with the same id, which replaces what it had written, so nothing
+is lost or applied twice.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ def export_stream(spark: SparkSession, source: str, pattern: str = "work_items*.
 def start_upsert(
     stream: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start merging ``stream`` into ``table``; one table version per micro-batch."""
+    """Start merging ``stream`` into ``table``; one batch of the table per micro-batch."""
     writer = stream.writeStream.foreachBatch(lambda df, batch_id: merge_batch(df, table, batch_id)).option(
         "checkpointLocation", checkpoint
     )

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sprintlens.operators.intervals import explode_days
 from sprintlens.plans.work_items import late_rows, typed, valid, with_rate
 from sprintlens.session import job_folder
+from sprintlens.sources.batches import read_batches, write_batch
 from sprintlens.streaming.snapshot_upsert import export_stream
 
 
@@ -32,34 +33,6 @@ def on_time_totals(stream: DataFrame) -> DataFrame:
     )
 
 
-def _version_name(version: int) -> str:
-    return f"version={version}"
-
-
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Numbers of the totals versions whose write completed (marked ``_SUCCESS``), ascending."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.removeprefix("version=").isdigit() and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        ):
-            out.append(int(name.removeprefix("version=")))
-    return sorted(out)
-
-
-def _write_version(table: str):
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{table}/{_version_name(batch_id)}")
-
-    return write
-
-
 def start(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None,
           available_now: bool = True) -> list[StreamingQuery]:
     """Start the totals query and the late-row query under ``root``."""
@@ -69,7 +42,7 @@ def start(spark: SparkSession, source: str, root: str, files_per_batch: int | No
     totals = trig(
         on_time_totals(export_stream(spark, source, files_per_batch=files_per_batch))
         .writeStream.outputMode("update")
-        .foreachBatch(_write_version(f"{root}/totals"))
+        .foreachBatch(lambda df, batch_id: write_batch(df, f"{root}/totals", batch_id))
         .option("checkpointLocation", f"{root}/checkpoint_totals")
     ).start()
     late = trig(
@@ -83,11 +56,7 @@ def start(spark: SparkSession, source: str, root: str, files_per_batch: int | No
 
 def read_totals(spark: SparkSession, root: str) -> DataFrame:
     """The newest total of every solution and day, without days whose sum is zero."""
-    table = f"{root}/totals"
-    versions = committed_versions(spark, table)
-    if not versions:
-        raise FileNotFoundError(f"no totals written under {root}")
-    changes = spark.read.option("basePath", table).parquet(*[f"{table}/{_version_name(v)}" for v in versions])
+    changes = read_batches(spark, f"{root}/totals")
     newest = F.max_by(F.struct("hours", "rows"), "version").alias("t")
     totals = changes.groupBy("solution_id", "date").agg(newest).select("solution_id", "date", "t.*")
     return totals.where(F.col("hours") != 0)

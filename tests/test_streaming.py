@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sprintlens.plans import snapshots, work_items
+from sprintlens.sources.batches import batch_path, committed_versions
 from sprintlens.sources.tables import load
 from sprintlens.streaming import solution_hours, snapshot_upsert
 
@@ -34,31 +35,22 @@ def test_upsert_is_order_and_batch_independent(spark, sf0001, tmp_path):
         snapshot_upsert.export_stream(spark, str(src), files_per_batch=1), str(root / "t"), str(root / "c")
     )
     q.awaitTermination()
-    assert len(snapshots.committed_versions(spark, str(root / "t"))) == 4
+    assert len(committed_versions(spark, str(root / "t"))) == 4
     assert _rows(snapshots.current_table(spark, str(root / "t"))) == whole
     # Re-applying an export already merged changes nothing.
     again = snapshots.upsert(spark, spark.read.parquet(str(src / "work_items_000.parquet")), str(root / "t"))
     assert _rows(again) == whole
 
 
-def test_small_batches_write_in_proportion_to_their_size(spark, sf0001, tmp_path):
+def test_batches_write_in_proportion_to_their_size_and_can_be_repeated(spark, sf0001, tmp_path):
     rows = load(spark, sf0001, "work_items")
     table = str(tmp_path / "t")
     snapshots.merge_batch(rows, table, 0)
     small = rows.where(F.pmod(F.xxhash64("bbid"), F.lit(40)) == 0)
-    written = []
-    for version in range(1, 14):
+    for version in (1, 2, 2):
         snapshots.merge_batch(small, table, version)
-        written.append(spark.read.parquet(f"{table}/data/{snapshots._version_name(version)}").count())
-        # Re-running a version recomputes it from the same predecessor.
-        if version == 7:
-            before = snapshots._read_manifest(spark, table, version)
-            snapshots.merge_batch(small, table, version)
-            assert snapshots._read_manifest(spark, table, version) == before
-    keys = small.select(*work_items.SNAPSHOT_KEY).distinct().count()
-    whole = rows.select(*work_items.SNAPSHOT_KEY).distinct().count()
-    assert sorted(written)[-1] == whole and written.count(whole) == 1 and written.count(keys) == 12
-    assert len(snapshots._read_manifest(spark, table, 13)["runs"]) <= 6
+    assert spark.read.parquet(batch_path(table, 2)).count() == small.select(*work_items.SNAPSHOT_KEY).distinct().count()
+    assert committed_versions(spark, table) == [0, 1, 2]
     assert _rows(snapshots.current_table(spark, table)) == _rows(work_items.latest_snapshots(rows))
 
 
@@ -109,7 +101,7 @@ def test_streaming_daily_totals_match_batch(spark, sf0001, tmp_path):
     for k in exp:
         assert got[k][0] == pytest.approx(exp[k][0]) and got[k][1] == exp[k][1]
     # A batch writes the days it changed, not all of them.
-    newest = solution_hours.committed_versions(spark, f"{root}/totals")[-1]
+    newest = committed_versions(spark, f"{root}/totals")[-1]
     assert spark.read.parquet(f"{root}/totals/version={newest}").count() < len(exp)
     late = spark.read.parquet(f"{root}/late_rows")
     assert late.count() == work_items.late_rows(typed_rows).count()
