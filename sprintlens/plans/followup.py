@@ -8,7 +8,7 @@ space, drops stop words and stems what is left.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sprintlens.functions.text import compose_text, missing_text, normalize_text, rule_tokens, tokenize_whitespace
@@ -259,26 +259,28 @@ def distinct_stems_approx(spark: SparkSession, folder: str) -> DataFrame:
 CLOUD_WORDS = 200
 
 
-def cloud_words(docs: DataFrame, stop_words: list[str]) -> DataFrame:
-    """``(label, word)`` rows of the word-cloud tokeniser over raw document text."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit("[a-z']+"), 0)
+def _cloud_tokens(text: Column) -> Column:
+    """The words of the word-cloud tokeniser in order, stop words included; one-letter words are left out."""
     cleaned = F.transform(
-        words,
+        F.regexp_extract_all(F.lower(text), F.lit("[a-z']+"), 0),
         lambda w: F.regexp_replace(F.regexp_replace(w, "'s$", ""), "^'+|'+$", ""),
     )
-    kept = F.filter(cleaned, lambda w: (F.length(w) >= 2) & ~w.isin(stop_words) if stop_words else F.length(w) >= 2)
-    return docs.select("label", F.explode(kept).alias("word"))
+    return F.filter(cleaned, lambda w: F.length(w) >= 2)
 
 
-def followup_cloud_weights(spark: SparkSession, folder: str, max_words: int = CLOUD_WORDS) -> DataFrame:
-    """Per label, the most frequent words of the raw text and their weight against the top word.
+def _told_apart(words: DataFrame, stop_words: list[str]) -> DataFrame:
+    """``(label, words)`` as ``(label, word)``, one row for each word that is no stop word."""
+    rows = words.select("label", F.explode("words").alias("word"))
+    return rows.where(~F.col("word").isin(stop_words)) if stop_words else rows
+
+
+def cloud_counts(words: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Occurrences per label and word, and the plurals merged into their singular as ``(label, word, __base)``.
 
-    A plural (ending in ``s`` but not ``ss``) is merged into its singular when
-    the singular also occurs under the same label.
+    A plural (ending in ``s`` but not ``ss``) is merged when the singular also
+    occurs under the same label.
     """
-    stops = stop_term_list(load(spark, folder, "stop_terms"))
-    docs = labelled(load_documents(spark, folder))
-    counts = cloud_words(docs, stops).groupBy("label", "word").agg(F.count(F.lit(1)).alias("n"))
+    counts = words.groupBy("label", "word").agg(F.count(F.lit(1)).alias("n"))
     singular = counts.select("label", F.col("word").alias("__base"))
     plural = counts.withColumn(
         "__base",
@@ -290,6 +292,14 @@ def followup_cloud_weights(spark: SparkSession, folder: str, max_words: int = CL
         .select("label", F.coalesce("__base", "word").alias("word"), "n")
         .groupBy("label", "word").agg(F.sum("n").cast("long").alias("count"))
     )
+    return mapped, merged
+
+
+def followup_cloud_weights(spark: SparkSession, folder: str, max_words: int = CLOUD_WORDS) -> DataFrame:
+    """Per label, the most frequent words of the raw text and their weight against the top word."""
+    stops = stop_term_list(load(spark, folder, "stop_terms"))
+    docs = labelled(load_documents(spark, folder)).select("label", _cloud_tokens(F.col("text")).alias("words"))
+    mapped, _ = cloud_counts(_told_apart(docs, stops))
     w = Window.partitionBy("label").orderBy(F.desc("count"), F.asc("word"))
     top = mapped.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= max_words)
     best = Window.partitionBy("label")
@@ -298,6 +308,52 @@ def followup_cloud_weights(spark: SparkSession, folder: str, max_words: int = CL
     )
 
 
+#: The least association score of a phrase.
+PHRASE_SCORE = 30.0
+
+
+def association(k: Column, a: Column, b: Column, n: Column) -> Column:
+    """How much the second word of a pair depends on the first, as a log-likelihood ratio (Dunning, 1993).
+
+    The pair occurs ``k`` times, its words ``a`` and ``b`` times among ``n``.
+    """
+    log = lambda x: F.log(F.greatest(x, F.lit(1e-10)))
+    likelihood = lambda hits, tries, p: hits * log(p) + (tries - hits) * log(1 - p)
+    return 2 * (likelihood(k, a, k / a) + likelihood(b - k, n - a, F.try_divide(b - k, n - a))
+                - likelihood(k, a, b / n) - likelihood(b - k, n - a, b / n))
+
+
+def cloud_phrases(spark: SparkSession, folder: str, least_score: float = PHRASE_SCORE) -> DataFrame:
+    """Per label, the two-word phrases of the raw text whose words occur together more often than by chance.
+
+    Stop words separate, and plurals are merged as for single words.  Pairs are
+    counted before anything is looked up for them, so what moves grows with the
+    different pairs.
+    """
+    stops = stop_term_list(load(spark, folder, "stop_terms"))
+    docs = labelled(load_documents(spark, folder))
+    docs = cut_lineage(docs.select("label", _cloud_tokens(F.col("text")).alias("words")))
+    counts, merged = cloud_counts(_told_apart(docs, stops))
+    others = F.greatest(F.size("words") - 1, F.lit(0))
+    pairs = F.arrays_zip(F.slice("words", 1, others).alias("first"), F.slice("words", 2, others).alias("second"))
+    pairs = docs.select("label", F.explode(pairs).alias("p")).select("label", "p.first", "p.second")
+    if stops:
+        pairs = pairs.where(~F.col("first").isin(stops) & ~F.col("second").isin(stops))
+    pairs = pairs.groupBy("label", "first", "second").agg(F.count("*").alias("k"))
+    for side in ("first", "second"):
+        base = merged.select("label", F.col("word").alias(side), "__base")
+        pairs = pairs.join(base, ["label", side], "left").withColumn(side, F.coalesce("__base", side)).drop("__base")
+    pairs = pairs.groupBy("label", "first", "second").agg(F.sum("k").alias("k"))
+    for side, n in (("first", "a"), ("second", "b")):
+        pairs = pairs.join(counts.select("label", F.col("word").alias(side), F.col("count").alias(n)), ["label", side])
+    scored = pairs.join(counts.groupBy("label").agg(F.sum("count").alias("n")), "label").withColumn(
+        "score", association(*[F.col(c).cast("double") for c in ("k", "a", "b", "n")]))
+    together = F.col("k") * F.col("n").cast("double") > F.col("a") * F.col("b").cast("double")
+    return scored.where((F.col("score") > least_score) & together).select(
+        "label", F.concat_ws(" ", "first", "second").alias("phrase"), F.col("k").alias("count"), "score")
+
+
+
 # ---------------------------------------------------------------- SQL statements of the same jobs
 
 # Documents composed from the survey rows, as a common table expression.

@@ -1,13 +1,16 @@
 """Streaming upsert and streaming daily totals: batches, restarts and replays."""
 
+from datetime import datetime, timedelta
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from sprintlens.plans import snapshots, work_items
 from sprintlens.sources.batches import batch_path, committed_versions
-from sprintlens.sources.tables import load
-from sprintlens.streaming import solution_hours, snapshot_upsert
+from sprintlens.sources.tables import WORK_ITEMS, load
+from sprintlens.streaming import solution_hours, snapshot_upsert, stalled_items
+from tests.oracle import assert_same, duck
 
 
 def _split_export(source: str, target, parts: int, reverse: bool = False):
@@ -105,3 +108,22 @@ def test_streaming_daily_totals_match_batch(spark, sf0001, tmp_path):
     assert spark.read.parquet(f"{root}/totals/version={newest}").count() < len(exp)
     late = spark.read.parquet(f"{root}/late_rows")
     assert late.count() == work_items.late_rows(typed_rows).count()
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_stalled_items_match_sql(spark, data_dir, tables):
+    folder = str(data_dir / tables)
+    assert_same(stalled_items.streaming_stalled_items(spark, folder).collect(), duck(folder, stalled_items.STALLED_ITEMS_SQL))
+
+
+def test_late_exports_withdraw_reports_across_restarts(spark, tmp_path):
+    day = lambda d: datetime(2020, 1, 1) + timedelta(days=d)
+    exports = [[(1, 0, "New"), (2, 0, "Done"), (3, 0, None), (1, 90, "New")], [(1, 25, "New"), (3, 70, "New")], [(1, 50, "Blocked")]]
+    want = [{(1, 0, 90), (3, 0, None)}, {(1, 25, 90), (3, 0, 70)}, {(1, 50, 90), (3, 0, 70)}]
+    src, root = tmp_path / "src", str(tmp_path / "state")
+    for i, (rows, reports) in enumerate(zip(exports, want)):
+        full = [{"bbid": b, "snapshot_id": 1, "exported_at": day(d), "snapshot_status": s} for b, d, s in rows]
+        spark.createDataFrame(full, WORK_ITEMS).coalesce(1).write.parquet(str(src / f"work_items_{i}.parquet"))
+        stalled_items.start(spark, str(src), root).awaitTermination()
+        days = lambda t: None if t is None else (t - day(0)).days
+        assert {(r[0], days(r[1]), days(r[3])) for r in stalled_items.read_stalled(spark, root).collect()} == reports
