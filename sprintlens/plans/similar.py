@@ -33,8 +33,10 @@ def near_sets(classes: DataFrame) -> DataFrame:
     size = F.size("ranked")
     prefix = F.slice("ranked", F.lit(1), size - _four_fifths(size) + 1)
     rare = cut_lineage(ranked.select("id", size.alias("size"), F.explode(prefix).alias("r")).select("id", "size", "r.term"))
-    larger = rare.select(F.col("id").alias("a"), F.col("size").alias("size_a"), "term",
-                         F.explode(F.sequence(_four_fifths(F.col("size")), "size")).alias("size"))
+    # Different sets of one size are that alike from nine terms on: then 8 of 10 are in both.
+    sizes = F.sequence(_four_fifths(F.col("size")), F.col("size"))
+    larger = rare.select(F.col("id").alias("a"), F.col("size").alias("size_a"), "term", F.explode(
+        F.filter(sizes, lambda other: (other < F.col("size")) | (other >= 9))).alias("size"))
     meeting = larger.join(rare.withColumnRenamed("id", "b"), ["term", "size"])
     pairs = meeting.where((F.col("size") < F.col("size_a")) | (F.col("b") < F.col("a"))).select("a", "b").distinct()
     for side in ("a", "b"):
