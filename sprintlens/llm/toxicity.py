@@ -56,11 +56,13 @@ class Vectors:
     def __init__(self, vocabulary: dict[str, int], idf: np.ndarray | None = None):
         self._vocabulary, self._idf = vocabulary, idf
         self._known: dict[str, tuple[int, ...]] = {}
+        #: How words begin that can have a term; most words are passed over by that.
+        self._beginnings = {t.rstrip("*")[:_PREFIXES[0]] for t in vocabulary}
 
     def counts(self, text: str | None) -> Counter:
         found: Counter = Counter()
-        known = self._known
-        for word in _find_words(text.lower()) if text else ():
+        known, beginnings, n = self._known, self._beginnings, _PREFIXES[0]
+        for word in [w for w in _find_words(text.lower()) if w[:n] in beginnings] if text else ():
             ids = known.get(word)
             if ids is None:
                 if len(known) >= _CACHE_WORDS:
