@@ -33,7 +33,7 @@ END_ID = 0
 #: Ids after which a block is closed; a document is never split.
 BLOCK_IDS = 1 << 20
 #: Encoded words a worker remembers; those not met again among the last half of them are forgotten.
-_CACHE_WORDS = 1_000_000
+_CACHE_WORDS = 800_000
 #: Characters of a long text that are cut into words at once.
 _STEP = 1 << 20
 
