@@ -10,8 +10,9 @@ reference table (the stop-word list) ever reach the driver.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -143,6 +144,21 @@ def with_counts(df: DataFrame, tokens: str, terms: list[str], out: str) -> DataF
     return model.transform(df).withColumn(out, vector_to_array("__cv")).drop("__cv")
 
 
+def with_tfidf(df: DataFrame, tokens: str, terms: list[str], idf: list[float], out: str) -> DataFrame:
+    """Add ``out``: the L2-normalised ``count x idf`` of each vocabulary term, all zeros when no term occurs.
+
+    Works on sparse vectors, so time follows the terms in a document and not
+    the size of the vocabulary.
+    """
+    if not terms:
+        return df.withColumn(out, F.array().cast("array<double>"))
+    counter = CountVectorizerModel.from_vocabulary(terms, inputCol=tokens, outputCol="__cv")
+    weigh = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="__cv", outputCol="__weighted")
+    normalise = Normalizer(p=2.0, inputCol="__weighted", outputCol="__unit")
+    unit = normalise.transform(weigh.transform(counter.transform(df)))
+    return unit.withColumn(out, vector_to_array("__unit")).drop("__cv", "__weighted", "__unit")
+
+
 def tfidf_array(counts: Column, idf: list[float]) -> Column:
     """L2-normalised ``count x idf`` per document; all zeros when no term occurs."""
     raw = F.zip_with(counts, F.array(*[F.lit(float(v)) for v in idf]), lambda c, w: c * w)
