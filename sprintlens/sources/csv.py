@@ -3,7 +3,9 @@
 Quotes inside values are doubled, as spreadsheets expect, and values are
 neither trimmed nor re-cased.  A null is written as nothing and an empty
 string as ``""``, so the two stay apart when read back.  Spark writes a folder of part files, one per
-partition, so the write runs on every executor at once.
+partition, so the write runs on every executor at once.  The files are gzipped (``.csv.gz``), as the
+text of wide rows that differ in a few columns is many times the size of its content; Spark, pandas and
+DuckDB read such files like plain ones.
 """
 
 from __future__ import annotations
@@ -24,8 +26,8 @@ _OPTIONS = {
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a headed CSV folder at ``path``, replacing what was there."""
-    df.write.mode("overwrite").options(**_OPTIONS).csv(path)
+    """Write ``df`` as a headed, gzipped CSV folder at ``path``, replacing what was there."""
+    df.write.mode("overwrite").options(**_OPTIONS).csv(path, compression="gzip")
 
 
 def csv_scan(

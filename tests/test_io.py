@@ -29,6 +29,14 @@ def test_csv_round_trip_keeps_awkward_values(spark, tmp_path):
     assert sorted(back.collect(), key=lambda r: r["id"]) == sorted(df.collect(), key=lambda r: r["id"])
 
 
+def test_csv_folder_of_alike_rows_takes_little_room(spark, tmp_path):
+    df = spark.range(20_000).selectExpr("id", "'a category and a sprint name that every row repeats' AS name")
+    csv_sink(df, str(tmp_path / "out"))
+    text = df.selectExpr("sum(length(id) + length(name) + 2)").first()[0]
+    assert sum(f.stat().st_size for f in (tmp_path / "out").iterdir()) < text / 5
+    assert spark.read.csv(str(tmp_path / "out"), header=True, schema=df.schema).exceptAll(df).count() == 0
+
+
 def test_csv_scan_selects_by_name_and_maps_markers(spark, tmp_path):
     path = tmp_path / "in.csv"
     path.write_text("b,a\nNA,1\n2,x\n")
