@@ -49,8 +49,6 @@ _CONTEXT_CHARS = 24
 #: Parts of a text that are gone through as one group; an even number, so each group starts outside a match.
 _GROUP_PARTS = 256
 
-#: Candidates the trees are fitted on; with more, a share of the documents is drawn by hash.
-MAX_CANDIDATES = 20_000
 MIN_PRECISION = 0.95
 _TREES, _DEPTH = 10, 3
 
@@ -188,29 +186,29 @@ def candidate_features(found: DataFrame) -> DataFrame:
         F.col("c.before").rlike(CONTEXT).cast("double").alias("context"))
 
 
-def fit_trees(candidates: DataFrame, max_candidates: int = MAX_CANDIDATES) -> tuple[GBTClassificationModel, dict[int, float]] | None:
+def fit_trees(candidates: DataFrame) -> tuple[GBTClassificationModel, dict[int, float]] | None:
     """Boosted trees and, for each kind, the probability from which a candidate counts; None where there is nothing to tell apart.
 
     ``candidates`` has the features and ``label``; those without a label take no
-    part.  Every fifth document by hash is kept from fitting.  A kind's threshold
-    is the lowest at which those documents' accepted candidates are right with
-    ``MIN_PRECISION``, if confirmed and wrong ones were equally common.  A kind
-    without both has no threshold.
+    part, and all others do.  Trees see only features, so candidates that agree
+    in them are one row weighted by their number.  Every fifth document by hash is
+    kept from fitting.  A kind's threshold is the lowest at which those documents'
+    accepted candidates are right with ``MIN_PRECISION``, if confirmed and wrong
+    ones were equally common.  A kind without both has no threshold.
     """
-    candidates = candidates.where("label is not null")
-    share = min(1.0, max_candidates / max(1, candidates.count()))
-    draw = F.pmod("version", F.lit(1 << 40))
-    drawn = written(candidates.where(draw < int(share * (1 << 40))), "drawn-candidates")
-    kept_back = F.pmod(F.xxhash64("version"), F.lit(5)) == 0
-    training = drawn.where(~kept_back).coalesce(2).cache()
+    kept_back = (F.pmod(F.xxhash64("version"), F.lit(5)) == 0).alias("kept_back")
+    alike = written(candidates.where("label is not null").groupBy(kept_back, "kind", "label", "features").agg(
+        F.count(F.lit(1)).cast("double").alias("weight")), "labelled-candidates")
+    training = alike.where("not kept_back").cache()
     labels = {r["label"] for r in training.select("label").distinct().collect()}
     if len(labels) < 2:
         return None
-    trees = GBTClassifier(maxIter=_TREES, maxDepth=_DEPTH, seed=42).fit(training)
+    trees = GBTClassifier(maxIter=_TREES, maxDepth=_DEPTH, seed=42, weightCol="weight").fit(training)
     training.unpersist()
     probability = F.floor(vector_to_array("probability")[1] * 100)
-    bins = trees.transform(drawn.where(kept_back)).groupBy("kind", probability.alias("p")).agg(
-        F.sum("label").alias("right"), F.sum(1 - F.col("label")).alias("wrong")).collect()
+    bins = trees.transform(alike.where("kept_back")).groupBy("kind", probability.alias("p")).agg(
+        F.sum(F.col("weight") * F.col("label")).alias("right"),
+        F.sum(F.col("weight") * (1 - F.col("label"))).alias("wrong")).collect()
     thresholds = {}
     for kind in range(len(KINDS)):
         own = sorted((r for r in bins if r["kind"] == kind), key=lambda r: -r["p"])

@@ -3,9 +3,10 @@
 import random
 import re
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from sprintlens.llm.personal_data import KINDS, find_personal_data, find_spans
+from sprintlens.llm.personal_data import KINDS, find_personal_data, find_spans, fit_trees
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -83,6 +84,15 @@ def test_as_many_phones_without_a_plus_sign_as_with_one(spark):
     assert added == set(range(1000, 1300)) and all(not r["added"] for r in found if r["doc_id"] not in added)
 
 
+def test_every_labelled_candidate_takes_part_in_fitting(spark):
+    # Many phones, and a few addresses in documents whose hashes are the highest.
+    phones = spark.range(40_000).selectExpr("id AS version", "3 AS kind", "double(id % 2) AS label", "double(id % 2) AS x")
+    addresses = spark.range(100).selectExpr("(1L << 40) - 1 - id", "1", "double(id % 2)", "double(id % 2)")
+    rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(phones.union(addresses))
+    trees, thresholds = fit_trees(rows)
+    assert set(thresholds) == {KINDS.index("ip"), KINDS.index("phone")}
+
+
 def test_odd_rows(spark):
     rows = [(None, "x@y.org"), (1, None), (2, ""), (3, "x@y.org"), (3, "x@y.org")]
     found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
