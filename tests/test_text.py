@@ -1,6 +1,7 @@
 """Text normalisation, tokenising, rule tokens, TF-IDF and vocabulary."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,3 +79,16 @@ def test_bigrams(spark):
     df = spark.createDataFrame([(["a", "b", "c"],), (["x"],), ([],)], "t array<string>")
     got = [r[0] for r in df.select(unigrams_and_bigrams(F.col("t"))).collect()]
     assert got == [["a", "b", "c", "a b", "b c"], ["x"], []]
+
+
+def test_normalizing_keeps_only_ascii_word_characters(spark):
+    text = "".join(f"x{chr(c)}" for c in [*range(1, 0x250), 0x2028, 0x3000, 0x5317, 0x1F642] if chr(c) not in "&£")
+    got = spark.createDataFrame([(text,)], "t string").select(F.lower("t"), normalize_text("t")).first()
+    assert got[1] == re.sub("[^a-zA-Z0-9_\\t-\\r\\x1c-\\x20'$]", "", got[0])
+
+
+def test_stemming_keeps_nulls_and_empty_lists_in_place(spark):
+    rows = [(0, ["running", "dogs"]), (1, None), (2, []), (3, ["dogs", "dogs"])] * 50
+    df = spark.createDataFrame(rows, "i int, t array<string>").coalesce(1)
+    want = {0: ["run", "dog"], 1: None, 2: [], 3: ["dog", "dog"]}
+    assert [r[1] for r in df.select("i", stem_tokens(df, F.col("t"))).collect()] == [want[i] for i, _ in rows]
