@@ -31,7 +31,7 @@ def followup_triage(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED)
     Items without any snapshot stay, with no hours and no solution.
     """
     trained = train_classifier(spark, folder, "tfidf", seed)
-    open_notes = prepared(spark, folder).where(F.col("label").isNull()).dropDuplicates(["bbid"])
+    open_notes = prepared(spark, folder, lambda docs: docs.where(F.col("label").isNull())).dropDuplicates(["bbid"])
     items = predict(trained.model, trained.featurizer.add_features(open_notes), "features", chance="p_followup")
     items = items.select("bbid", "p_followup")
     return items.join(current_effort(load(spark, folder, "work_items")), "bbid", "left").select(

@@ -11,6 +11,7 @@ from sprintlens.operators.text import (
     fit_vocabulary, remove_stopwords, smoothed_idf, stem_tokens, term_statistics, tfidf_array,
     unigrams_and_bigrams, with_counts,
 )
+from sprintlens.plans.followup import labelled, prepared
 
 CASES = [
     ("R&D costs £5...OK?", ["r", "and", "d", "costs", "$", "5", "ok"]),
@@ -92,3 +93,9 @@ def test_stemming_keeps_nulls_and_empty_lists_in_place(spark):
     df = spark.createDataFrame(rows, "i int, t array<string>").coalesce(1)
     want = {0: ["run", "dog"], 1: None, 2: [], 3: ["dog", "dog"]}
     assert [r[1] for r in df.select("i", stem_tokens(df, F.col("t"))).collect()] == [want[i] for i, _ in rows]
+
+
+def test_only_chosen_documents_are_stemmed(spark, sf0001):
+    plan = prepared(spark, sf0001, labelled)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("ArrowEval") < plan.index("IN (0,1)")
+    assert {r[0] for r in prepared(spark, sf0001, labelled).select("label").distinct().collect()} == {0, 1}
