@@ -21,7 +21,7 @@ from sprintlens.operators.intervals import (
     calendar_grid, date_bounds, explode_days, interval_load,
 )
 from sprintlens.operators.relational import join_null_safe
-from sprintlens.session import job_folder, spread_for_cpu
+from sprintlens.session import job_folder, shuffles_freed, spread_for_cpu
 from sprintlens.sources.csv import csv_scan, csv_sink
 from sprintlens.sources.tables import SPRINTS, WORK_ITEMS, load
 
@@ -124,9 +124,16 @@ def person_hours_job(work_items: DataFrame, sprints: DataFrame, out: str) -> Dat
 
     The days are expanded once, into the Parquet table ``out/table``; the headed
     CSV folder ``out/csv`` is copied from it.  Both are replaced on a rerun.
+
+    Days repeat an item's wide row, so disk is what the job needs most: the
+    table is packed with zstd, and the join's shuffle files go before the CSV
+    is written.
     """
-    daily_person_hours(typed(work_items), sprints).write.mode("overwrite").parquet(f"{out}/table")
-    daily = work_items.sparkSession.read.parquet(f"{out}/table")
+    spark = work_items.sparkSession
+    with shuffles_freed(spark):
+        daily_person_hours(typed(work_items), sprints).write.mode("overwrite").parquet(
+            f"{out}/table", compression="zstd")
+    daily = spark.read.parquet(f"{out}/table")
     csv_sink(daily, f"{out}/csv")
     return daily
 

@@ -1,8 +1,10 @@
 """What jobs promise beyond their rows: lasting state, cheap planning, time zones, and inputs as users have them."""
 
+import datetime as dt
 import os
 import subprocess
 import sys
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sprintlens.functions.text import rule_tokens, tokenize_whitespace
 from sprintlens.plans import capacity, classify, followup, sprints, triage, work_items
-from sprintlens.sources.tables import load
+from sprintlens.sources.tables import SPRINTS, WORK_ITEMS, load
 from sprintlens.sources.workbook import workbook_items
 from sprintlens.streaming import followup_scoring, snapshot_upsert, solution_hours
 
@@ -155,3 +157,24 @@ def test_workbook_order_changes_no_kpi(spark, sf0001):
     assert kpis[0].keys() == kpis[1].keys() == direct.keys() and direct
     for k, v in direct.items():
         assert kpis[0][k] == pytest.approx(v) and kpis[1][k] == pytest.approx(v)
+
+
+def test_daily_hours_leave_no_shuffle_files_beside_their_output(spark, tmp_path):
+    day = dt.date(2024, 1, 1)
+    items = spark.createDataFrame(
+        [(i, "Defect", "x", i % 9, "sprint 1", "Open", "2024-01-01", "2024-01-05", 1, "e", 1, "s", 5.0,
+          dt.datetime(2024, 1, 6)) for i in range(90)], WORK_ITEMS)
+    sprints_table = spark.createDataFrame([(i, "sprint 1", 1, day, day, 1.0, "Open", None) for i in range(9)], SPRINTS)
+
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_")}
+
+    before = shuffle_files()
+    # The hint makes the join shuffle its rows, as large tables do.
+    found = work_items.person_hours_job(items.hint("merge"), sprints_table, str(tmp_path))
+    until = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < until:  # executors delete them in the background
+        time.sleep(0.2)
+    assert not shuffle_files() - before
+    assert found.count() == 90 * 5
