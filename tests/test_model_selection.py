@@ -6,9 +6,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
-from sprintlens.operators.text import smoothed_idf, with_tfidf
+from sprintlens.operators.ml import smote
+from sprintlens.operators.text import smoothed_idf, with_counts, with_tfidf
 from sprintlens.plans.classify import fold_of, followup_model_selection, rank_candidates
 from sprintlens.plans.followup import labelled, prepared
 
@@ -56,6 +59,18 @@ def test_tfidf_weights_match_their_definition(spark):
         assert r["w"] == pytest.approx(list(raw / norm))
 
 
+def test_balancing_keeps_a_large_vocabulary_sparse(spark):
+    terms = [f"t{i:03d}" for i in range(200)]
+    docs = [(i, int(i % 4 == 0), [terms[i], terms[i + 1], terms[7]]) for i in range(40)]
+    df = spark.createDataFrame(docs, "bbid long, label int, tokens array<string>").coalesce(1)
+    sparse = smote(with_counts(df, "tokens", terms, "x", vectors=True), "bbid", "x", "label", seed=3)
+    arrays = smote(with_counts(df, "tokens", terms, "x"), "bbid", "x", "label", seed=3)
+    assert all(isinstance(r["x"], SparseVector) for r in sparse.collect())
+    rows = lambda d: sorted((r["bbid"], r["label"], r["synthetic"], r["x"]) for r in d.collect())
+    assert rows(sparse.withColumn("x", vector_to_array("x"))) == rows(arrays)
+    assert sparse.where("label = 1").count() == sparse.where("label = 0").count() == 30
+
+
 def test_every_document_is_predicted_once_per_candidate(spark, sf0001):
     rows = followup_model_selection(spark, sf0001, trees=2, depth=2).collect()
     docs = labelled(prepared(spark, sf0001)).groupBy("label").count().collect()
